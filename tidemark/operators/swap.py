@@ -1,0 +1,135 @@
+"""Replacing whole partitions of a table through a staging directory.
+
+A rewrite (merge or compaction) is first written in full to
+``<table>/_tidemark_staging/<id>/`` with the table's partition layout.  A
+plan file then lists every partition to replace and whether it has staged
+content.  Only after the plan exists does the swap start: each old partition
+directory is deleted and the staged one renamed in its place; a partition
+without staged content is removed.  Finally a record in
+``<table>/_tidemark_log/<id>.json`` marks the operation as applied.
+
+Because the plan is written before the first swap, a job interrupted at any
+point is finished by running it again with the same id: staged partitions
+not yet moved are moved, moved ones are left alone, and an applied id is
+skipped.  Names starting with ``_`` are invisible to Spark's readers.
+
+Plain Parquet has no commit log, so a reader listing the table during the
+swap can see some partitions replaced and others not.
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass, field
+
+from pyspark.sql import SparkSession
+
+from tidemark import fs
+
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass
+class SwapReport:
+    op_id: str
+    skipped: bool
+    replaced: list[tuple] = field(default_factory=list)
+    removed: list[tuple] = field(default_factory=list)
+
+
+def partition_dir(spark: SparkSession, names, values) -> str:
+    """Spark's directory for a partition, such as ``year=24/month=03``."""
+    utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    parts = []
+    for n, v in zip(names, values):
+        value = _NULL_PART if v is None or v == "" else utils.escapePathName(str(v))
+        parts.append(f"{utils.escapePathName(n)}={value}")
+    return "/".join(parts)
+
+
+def log_path(root: str, op_id: str) -> str:
+    return f"{root}/_tidemark_log/{op_id}.json"
+
+
+def staging_path(root: str, op_id: str) -> str:
+    return f"{root}/_tidemark_staging/{op_id}"
+
+
+def is_applied(spark: SparkSession, root: str, op_id: str) -> bool:
+    return fs.exists(spark, log_path(root, op_id))
+
+
+def has_plan(spark: SparkSession, root: str, op_id: str) -> bool:
+    return fs.exists(spark, f"{staging_path(root, op_id)}/_PLAN.json")
+
+
+def write_plan(spark: SparkSession, root: str, op_id: str, partition_by, partitions) -> None:
+    """Record the partitions to replace once their new content is fully staged."""
+    staging = staging_path(root, op_id)
+    entries = []
+    for values in partitions:
+        d = partition_dir(spark, partition_by, values)
+        entries.append({"values": list(values), "dir": d, "staged": fs.exists(spark, f"{staging}/{d}")})
+    fs.write_text(spark, f"{staging}/_PLAN.json", json.dumps({"partitions": entries}))
+
+
+def _drop_empty_parents(spark: SparkSession, root: str, rel_dir: str) -> None:
+    levels = rel_dir.split("/")[:-1]
+    while levels:
+        path = f"{root}/{'/'.join(levels)}"
+        if fs.exists(spark, path) and not fs.list_names(spark, path):
+            fs.delete(spark, path)
+        levels.pop()
+
+
+def swap(
+    spark: SparkSession,
+    root: str,
+    op_id: str,
+    *,
+    record: dict | None = None,
+    interrupt_after: int | None = None,
+) -> SwapReport:
+    """Carry out (or finish) the swap planned for ``op_id``.
+
+    ``interrupt_after`` raises after that many partitions, for recovery drills.
+    """
+    staging = staging_path(root, op_id)
+    plan = json.loads(fs.read_text(spark, f"{staging}/_PLAN.json"))
+    report = SwapReport(op_id, False)
+    done = 0
+    for p in plan["partitions"]:
+        dest = f"{root}/{p['dir']}"
+        staged = f"{staging}/{p['dir']}"
+        if p["staged"]:
+            if fs.exists(spark, staged):
+                if fs.exists(spark, dest):
+                    fs.delete(spark, dest)
+                fs.rename(spark, staged, dest)
+            report.replaced.append(tuple(p["values"]))
+        else:
+            if fs.exists(spark, dest):
+                fs.delete(spark, dest)
+            _drop_empty_parents(spark, root, p["dir"])
+            report.removed.append(tuple(p["values"]))
+        done += 1
+        if interrupt_after is not None and done >= interrupt_after:
+            raise RuntimeError(f"{op_id} interrupted after {done} partition swaps")
+    entry = dict(record or {})
+    entry.update(
+        {
+            "op_id": op_id,
+            "replaced": [list(v) for v in report.replaced],
+            "removed": [list(v) for v in report.removed],
+        }
+    )
+    fs.write_text(spark, log_path(root, op_id), json.dumps(entry))
+    fs.delete(spark, staging)
+    return report
+
+
+def mark_applied(spark: SparkSession, root: str, op_id: str, record: dict | None = None) -> None:
+    """Record an operation that had nothing to swap."""
+    entry = dict(record or {})
+    entry.update({"op_id": op_id, "replaced": [], "removed": []})
+    fs.write_text(spark, log_path(root, op_id), json.dumps(entry))
