@@ -1,10 +1,10 @@
 """Table maintenance: compaction and symlink manifests.
 
 Compaction rewrites a table's (or some partitions') rows into fewer files
-without changing them.  Each partition's rows are spread over at most
-``num_files`` write tasks by a salt taken from a hash of the row, so a large
-partition is still written in parallel and no partition gets more than
-``num_files`` files.  The rewrite goes through :mod:`tidemark.operators.swap`
+without changing them.  Each partition gets as many files as its row count
+calls for, at most ``num_files``; its rows are spread over that many write
+tasks by a salt taken from a hash of the row, so a large partition is still
+written in parallel and a small one becomes a single file.  The rewrite goes through :mod:`tidemark.operators.swap`
 and is logged with ``data_change: false``.
 
 A table written by a streaming file sink keeps its list of committed files
@@ -48,14 +48,31 @@ def check_partition_predicate(spark: SparkSession, spec: TableSpec, predicate: s
         ) from exc
 
 
-def _spread(df: DataFrame, spec: TableSpec, num_files: int) -> DataFrame:
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in spec.columns]), F.lit(num_files))
-    return df.repartition(*[F.col(c) for c in spec.partition_by], salt)
+# Rows per output file aimed at when a partition is small enough to need
+# fewer than ``num_files`` files.
+ROWS_PER_FILE = 1_000_000
 
 
-def _write_compacted(df: DataFrame, spec: TableSpec, path: str, num_files: int) -> None:
+def _spread(df: DataFrame, spec: TableSpec, num_files: int, rows_per_file: int) -> DataFrame:
+    # Files for each partition: enough for ``rows_per_file`` rows each, at
+    # most ``num_files``.  The per-partition counts are one row per
+    # partition, so joining them back is a broadcast of metadata.
+    parts = list(spec.partition_by)
+    sizes = df.groupBy(*[F.col(c).alias(f"__p_{c}") for c in parts]).agg(F.count(F.lit(1)).alias("__rows"))
+    files = F.least(F.lit(num_files), F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(rows_per_file))))
+    sizes = sizes.select(*[f"__p_{c}" for c in parts], files.alias("__files"))
+    sized = df.join(sizes, [F.col(c).eqNullSafe(F.col(f"__p_{c}")) for c in parts], "left").select(
+        *df.columns, "__files"
+    )
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in spec.columns]), F.col("__files"))
+    return sized.repartition(*[F.col(c) for c in parts], salt).drop("__files")
+
+
+def _write_compacted(
+    df: DataFrame, spec: TableSpec, path: str, num_files: int, rows_per_file: int = ROWS_PER_FILE
+) -> None:
     (
-        _spread(conform(df, spec), spec, num_files)
+        _spread(conform(df, spec), spec, num_files, rows_per_file)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", 0)
         .format(spec.format)
@@ -148,13 +165,11 @@ def write_manifests(
         if not partitions:
             _remove_manifests(spark, spec, root, removed or [])
             return root
-        from tidemark.operators.merge import _partition_match
-
-        rows = rows.where(_partition_match(spec.partition_by, partitions))
+        rows = rows.where(swap.partition_in(spec.partition_by, partitions))
     entries = rows.select(
         url_decode(F.col("_metadata.file_path")).alias("path"), *spec.partition_by
     ).distinct()
-    writer = entries.repartition(*spec.partition_by).write.partitionBy(*spec.partition_by)
+    writer = entries.hint("rebalance", *spec.partition_by).write.partitionBy(*spec.partition_by)
     if partitions is not None:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

@@ -106,15 +106,6 @@ def partition_changes(before: DataFrame, after: DataFrame, partition_by: list[st
     )
 
 
-def _partition_match(partition_by, affected):
-    # One hashed IN test on the joined partition values; the scan evaluates it
-    # against the listed partitions, so untouched directories are never read.
-    sep = "\u0001"
-    joined = F.concat_ws(sep, *[F.coalesce(F.col(c), F.lit("\u0000")) for c in partition_by])
-    keys = [sep.join("\u0000" if v is None else str(v) for v in t) for t in affected]
-    return joined.isin(keys)
-
-
 def upsert_into_table(
     spark: SparkSession,
     spec: TableSpec,
@@ -152,7 +143,7 @@ def upsert_into_table(
             matched = target.select(key, *parts).join(batch_keys, key, "left_semi").select(*parts)
             affected = [tuple(r) for r in matched.union(src.select(*parts)).distinct().collect()]
             if affected:
-                old = target.where(_partition_match(parts, affected))
+                old = target.where(swap.partition_in(parts, affected))
                 merged = merge_rows(old, src, key, only_if_newer=only_if_newer, ts=ts)
                 write(merged, spec, mode="overwrite", path=staging)
         finally:

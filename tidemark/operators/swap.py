@@ -22,7 +22,8 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark import fs
 
@@ -47,6 +48,18 @@ def partition_dir(spark: SparkSession, names, values) -> str:
     return "/".join(parts)
 
 
+def partition_in(partition_by, partitions) -> Column:
+    """Predicate: the row's partition is one of ``partitions`` (tuples of values).
+
+    One hashed IN test on the joined values; a scan evaluates it against the
+    listed partitions, so other directories are never read.
+    """
+    sep = "\u0001"
+    joined = F.concat_ws(sep, *[F.coalesce(F.col(c), F.lit("\u0000")) for c in partition_by])
+    keys = [sep.join("\u0000" if v is None else str(v) for v in t) for t in partitions]
+    return joined.isin(keys)
+
+
 def log_path(root: str, op_id: str) -> str:
     return f"{root}/_tidemark_log/{op_id}.json"
 

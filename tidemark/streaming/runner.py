@@ -17,6 +17,24 @@ def apply_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWr
     return writer.trigger(processingTime=trigger)
 
 
+def start_with_partitions(spark: SparkSession, writer: DataStreamWriter, path: str | None, partitions: int | None):
+    """Start ``writer``; ``partitions`` fixes the state/shuffle partitions of a new query.
+
+    A query copies the session's settings when it starts and keeps the number
+    of state partitions in its checkpoint for good, so it must be chosen for
+    the data the query will see, before its first start.
+    """
+    if partitions is None:
+        return writer.start(path) if path else writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], timeout_s: float | None = None) -> None:
     """Wait until every query ends; the first failure stops the others and is raised."""
     pending = list(queries)
