@@ -20,6 +20,7 @@ swap can see some partitions replaced and others not.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, SparkSession
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from tidemark import fs
 
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+# Driver threads issuing per-partition metadata calls.
+METADATA_THREADS = 16
 
 
 @dataclass
@@ -43,11 +46,25 @@ def partition_dir(spark: SparkSession, names, values) -> str:
     utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
     parts = []
     for n, v in zip(names, values):
-        value = _NULL_PART if v is None or v == "" else utils.escapePathName(str(v))
-        parts.append(f"{utils.escapePathName(n)}={value}")
+        value = _NULL_PART if v is None or v == "" else _escaped(utils, str(v))
+        parts.append(f"{_escaped(utils, n)}={value}")
     return "/".join(parts)
 
 
+_ESCAPES: dict[str, str] = {}
+
+
+def _escaped(utils, text: str) -> str:
+    # Partition values repeat (years, months, hours), so each distinct value
+    # is escaped by Spark once.
+    hit = _ESCAPES.get(text)
+    if hit is None:
+        hit = utils.escapePathName(text)
+        if len(_ESCAPES) < 65536:
+            _ESCAPES[text] = hit
+    return hit
+
+
 def partition_in(partition_by, partitions) -> Column:
     """Predicate: the row's partition is one of ``partitions`` (tuples of values).
 
@@ -79,10 +96,13 @@ def has_plan(spark: SparkSession, root: str, op_id: str) -> bool:
 def write_plan(spark: SparkSession, root: str, op_id: str, partition_by, partitions) -> None:
     """Record the partitions to replace once their new content is fully staged."""
     staging = staging_path(root, op_id)
-    entries = []
-    for values in partitions:
-        d = partition_dir(spark, partition_by, values)
-        entries.append({"values": list(values), "dir": d, "staged": fs.exists(spark, f"{staging}/{d}")})
+    handle = fs.Handle(spark, root)
+    dirs = [partition_dir(spark, partition_by, values) for values in partitions]
+    with ThreadPoolExecutor(METADATA_THREADS) as pool:
+        staged = list(pool.map(lambda d: handle.exists(f"{staging}/{d}"), dirs))
+    entries = [
+        {"values": list(values), "dir": d, "staged": s} for values, d, s in zip(partitions, dirs, staged)
+    ]
     fs.write_text(spark, f"{staging}/_PLAN.json", json.dumps({"partitions": entries}))
 
 
@@ -110,24 +130,30 @@ def swap(
     staging = staging_path(root, op_id)
     plan = json.loads(fs.read_text(spark, f"{staging}/_PLAN.json"))
     report = SwapReport(op_id, False)
-    done = 0
-    for p in plan["partitions"]:
-        dest = f"{root}/{p['dir']}"
-        staged = f"{staging}/{p['dir']}"
+    handle = fs.Handle(spark, root)
+
+    def one(p) -> None:
+        # Idempotent: a partition already moved has no staged directory left.
+        if p["staged"]:
+            handle.replace_with(f"{staging}/{p['dir']}", f"{root}/{p['dir']}")
+        else:
+            handle.delete(f"{root}/{p['dir']}")
+
+    partitions = plan["partitions"]
+    if interrupt_after is not None:
+        for done, p in enumerate(partitions, start=1):
+            one(p)
+            if done >= interrupt_after:
+                raise RuntimeError(f"{op_id} interrupted after {done} partition swaps")
+    else:
+        with ThreadPoolExecutor(METADATA_THREADS) as pool:
+            list(pool.map(one, partitions))
+    for p in partitions:
         if p["staged"]:
-            if fs.exists(spark, staged):
-                if fs.exists(spark, dest):
-                    fs.delete(spark, dest)
-                fs.rename(spark, staged, dest)
             report.replaced.append(tuple(p["values"]))
         else:
-            if fs.exists(spark, dest):
-                fs.delete(spark, dest)
             _drop_empty_parents(spark, root, p["dir"])
             report.removed.append(tuple(p["values"]))
-        done += 1
-        if interrupt_after is not None and done >= interrupt_after:
-            raise RuntimeError(f"{op_id} interrupted after {done} partition swaps")
     entry = dict(record or {})
     entry.update(
         {
