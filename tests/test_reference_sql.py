@@ -11,6 +11,7 @@ CASES = [
     ("decode_member_messages", topics.decode_member_messages, ref.DECODED_MEMBER_MESSAGES, ["member_msgs"]),
     ("stamp_ingest_hour", topics.stamp_ingest_hour, ref.INGEST_HOUR_OF_MESSAGES, ["order_msgs"]),
     ("raw_row_counts", topics.raw_row_counts, ref.RAW_ROW_COUNTS, TOPICS),
+    ("quarantine_bad_messages", topics.quarantine_bad_messages, ref.QUARANTINE_REASONS, TOPICS),
     ("top_owners_by_orders", topics.top_owners_by_orders, ref.TOP_OWNERS_BY_ORDERS, ["order_msgs"]),
     ("latest_row_per_order", enrich.latest_row_per_order, ref.LATEST_ROW_PER_ORDER, TOPICS),
     ("latest_member_tier_per_owner", enrich.latest_member_tier_per_owner, ref.LATEST_TIER_PER_OWNER, TOPICS),

@@ -174,3 +174,49 @@ SELECT a.table_path, count(DISTINCT a.version) AS commits,
   CAST(coalesce(sum(size_bytes) FILTER (WHERE action = 'add'), 0) AS BIGINT) AS bytes_added,
   max(commit_ts) AS last_commit
 FROM acts a GROUP BY 1"""
+
+
+def _quarantine_sql() -> str:
+    kinds = {
+        "order": {"order_id": "int", "order_owner": "string", "order_value": "int", "timestamp": "epoch"},
+        "member": {"order_owner": "string", "membership": "string", "timestamp": "epoch"},
+    }
+    branches = []
+    for topic, fields in kinds.items():
+        t = {f: f"json_type(j, '$.{f}')" for f in fields}
+        missing = " OR ".join(f"{t[f]} IS NULL" for f in fields)
+        null = " OR ".join(f"{t[f]} = 'NULL'" for f in fields)
+        ok = []
+        rng = []
+        for f, kind in fields.items():
+            if kind == "int":
+                ok.append(f"({t[f]} IN ('UBIGINT', 'BIGINT') AND TRY_CAST(json_extract_string(j, '$.{f}') AS INTEGER) IS NOT NULL)")
+            elif kind == "string":
+                ok.append(f"{t[f]} = 'VARCHAR'")
+            else:
+                ok.append(f"{t[f]} IN ('UBIGINT', 'BIGINT')")
+                v = f"TRY_CAST(json_extract_string(j, '$.{f}') AS BIGINT)"
+                rng.append(f"({v} < 946684800000 OR {v} >= 4102444800000)")
+        branches.append(
+            f"""WHEN topic = '{topic}' THEN CASE
+              WHEN j IS NULL THEN 'unparsable'
+              WHEN {missing} THEN 'missing_field'
+              WHEN {null} THEN 'null_field'
+              WHEN NOT ({' AND '.join(ok)}) THEN 'bad_type'
+              WHEN {' OR '.join(rng)} THEN 'time_out_of_range' END"""
+        )
+    return f"""
+WITH msgs AS (
+  SELECT DISTINCT 'order' AS topic, topic_partition, msg_offset, payload FROM order_msgs
+  UNION ALL
+  SELECT DISTINCT 'member' AS topic, topic_partition, msg_offset, payload FROM member_msgs
+), parsed AS (
+  SELECT *, CASE WHEN json_valid(payload) AND json_type(payload::JSON) = 'OBJECT' THEN payload::JSON END AS j
+  FROM msgs
+), reasons AS (
+  SELECT topic, topic_partition, msg_offset, CASE {' '.join(branches)} END AS reason FROM parsed
+)
+SELECT * FROM reasons WHERE reason IS NOT NULL"""
+
+
+QUARANTINE_REASONS = _quarantine_sql()
