@@ -82,3 +82,12 @@ def test_register_add_and_repair_partitions(spark, scratch):
     catalog.repair_partitions(spark, name)
     assert spark.table(name).count() == 800
     assert spark.table(name).where("year = '22'").select("year").first().year == "22"
+
+
+def test_compaction_by_target_size(spark, scratch):
+    spec = raw_order_table(f"{scratch}/raw/order")
+    _fragmented(spark, spec)
+    before = sorted(r for r in scan(spark, spec).collect())
+    compact(spark, spec, target_bytes=1 << 30)
+    assert _files(spark, spec, "22") == 1 and _files(spark, spec, "23") == 1
+    assert sorted(r for r in scan(spark, spec).collect()) == before

@@ -82,3 +82,17 @@ def test_ingest_replay_writes_no_duplicates(spark, scratch):
     got = sorted(r.order_id for r in scan(spark, spec).collect())
     assert got == [0, 1, 2, 3, 4]
     assert scan(spark, spec).where(F.col("hour") == "05").count() == 5
+
+
+def test_published_messages_decode_back(spark, scratch):
+    from tidemark.functions.encode import encode_keyed_json
+    from tidemark.operators.decode import decode_orders
+    from tidemark.sources.topics import publish_messages, read_topic_export
+
+    rows = [(1, 'A & "B"', -3, dt.datetime(2024, 3, 4, 5, 6, 7, 123000, tzinfo=UTC)), (None, "x", None, None)]
+    df = spark.createDataFrame(rows, "order_id int, order_owner string, order_value int, timestamp timestamp")
+    publish_messages(encode_keyed_json(df, ["order_id"]), path=f"{scratch}/topic")
+    back = decode_orders(read_topic_export(spark, f"{scratch}/topic"))
+    got = Counter((r.order_id, r.order_owner, r.order_value, r.timestamp) for r in back.collect())
+    want = Counter((r.order_id, r.order_owner, r.order_value, r.timestamp) for r in df.collect())
+    assert got == want

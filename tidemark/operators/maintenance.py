@@ -53,14 +53,35 @@ def check_partition_predicate(spark: SparkSession, spec: TableSpec, predicate: s
 ROWS_PER_FILE = 1_000_000
 
 
-def _spread(df: DataFrame, spec: TableSpec, num_files: int, rows_per_file: int) -> DataFrame:
-    # Files for each partition: enough for ``rows_per_file`` rows each, at
-    # most ``num_files``.  The per-partition counts are one row per
-    # partition, so joining them back is a broadcast of metadata.
+def files_by_size(spark: SparkSession, spec: TableSpec, target_bytes: int, where: str | None = None) -> DataFrame:
+    """Files each partition should have for about ``target_bytes`` per file.
+
+    Partition sizes are the sum of ``_metadata.file_size`` over the distinct
+    files of each partition, so only file metadata is aggregated.
+    """
+    rows = scan(spark, spec)
+    if where:
+        rows = rows.where(where)
+    files = rows.select(
+        F.col("_metadata.file_path").alias("__path"), F.col("_metadata.file_size").alias("__size"), *spec.partition_by
+    ).distinct()
+    return files.groupBy(*spec.partition_by).agg(
+        F.greatest(F.lit(1), F.ceil(F.sum("__size") / F.lit(target_bytes))).cast("long").alias("files")
+    )
+
+
+def _spread(
+    df: DataFrame, spec: TableSpec, num_files: int, rows_per_file: int, sizes: DataFrame | None = None
+) -> DataFrame:
+    # Files for each partition: from ``sizes`` (partition columns + files)
+    # when given, else enough for ``rows_per_file`` rows each; at most
+    # ``num_files``.  The per-partition counts are one row per partition, so
+    # joining them back is a broadcast of metadata.
     parts = list(spec.partition_by)
-    sizes = df.groupBy(*[F.col(c).alias(f"__p_{c}") for c in parts]).agg(F.count(F.lit(1)).alias("__rows"))
-    files = F.least(F.lit(num_files), F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(rows_per_file))))
-    sizes = sizes.select(*[f"__p_{c}" for c in parts], files.alias("__files"))
+    if sizes is None:
+        sizes = df.groupBy(*parts).agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("files"))
+    files = F.least(F.lit(num_files), F.greatest(F.lit(1), F.col("files")))
+    sizes = sizes.select(*[F.col(c).alias(f"__p_{c}") for c in parts], files.alias("__files"))
     sized = df.join(sizes, [F.col(c).eqNullSafe(F.col(f"__p_{c}")) for c in parts], "left").select(
         *df.columns, "__files"
     )
@@ -69,10 +90,15 @@ def _spread(df: DataFrame, spec: TableSpec, num_files: int, rows_per_file: int)
 
 
 def _write_compacted(
-    df: DataFrame, spec: TableSpec, path: str, num_files: int, rows_per_file: int = ROWS_PER_FILE
+    df: DataFrame,
+    spec: TableSpec,
+    path: str,
+    num_files: int,
+    rows_per_file: int = ROWS_PER_FILE,
+    sizes: DataFrame | None = None,
 ) -> None:
     (
-        _spread(conform(df, spec), spec, num_files, rows_per_file)
+        _spread(conform(df, spec), spec, num_files, rows_per_file, sizes)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", 0)
         .format(spec.format)
@@ -88,11 +114,15 @@ def compact(
     num_files: int = 10,
     where: str | None = None,
     op_id: str | None = None,
+    target_bytes: int | None = None,
 ) -> swap.SwapReport:
     """Rewrite the table in place into at most ``num_files`` files per partition.
 
     ``where`` limits the rewrite to partitions matching a predicate on
-    partition columns; other partitions' files are not touched.
+    partition columns; other partitions' files are not touched.  With
+    ``target_bytes`` each partition gets files of about that size (still at
+    most ``num_files``), such as 1 GiB; otherwise file counts follow row
+    counts.
     """
     if is_stream_written(spark, spec.path):
         raise ValueError(
@@ -114,7 +144,8 @@ def compact(
         if not parts:
             swap.mark_applied(spark, root, op_id, record)
             return swap.SwapReport(op_id, False)
-        _write_compacted(rows, spec, swap.staging_path(root, op_id), num_files)
+        sizes = files_by_size(spark, spec, target_bytes, where) if target_bytes else None
+        _write_compacted(rows, spec, swap.staging_path(root, op_id), num_files, sizes=sizes)
         swap.write_plan(spark, root, op_id, spec.partition_by, parts)
     return swap.swap(spark, root, op_id, record=record)
 

@@ -25,6 +25,7 @@ from tidemark.plans import inputs
 from tidemark.schemas import INGEST_HOUR, MESSAGE, STATE_COLUMNS, TableSpec, state_table
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import create_empty_if_absent, scan, stream, write
+from tidemark.sources.topics import publish_messages
 from tidemark.streaming.runner import await_all, run_until_caught_up
 from tidemark.streaming.upsert import start_upsert
 
@@ -286,13 +287,7 @@ def publish_keyed_json(spark: SparkSession, folder: str, partitions: int = 4) ->
     run = upserted(spark, folder, "publish_keyed_json")
     rows = scan(spark, run.target)
     msgs = encode_keyed_json(rows, ["order_id"], ["order_id", "order_owner", "order_value", "timestamp", "membership"])
-    export = msgs.select(
-        F.pmod(F.hash("msg_key"), F.lit(partitions)).cast("int").alias("topic_partition"),
-        F.monotonically_increasing_id().alias("msg_offset"),
-        "msg_key",
-        "payload",
-        F.current_timestamp().alias("broker_ts"),
-    )
     path = f"{run.root}/published/processed_msgs.parquet"
-    export.write.mode("errorifexists").parquet(path)
+    # Messages of one key land in one topic partition, as a keyed producer does.
+    publish_messages(msgs.repartition(partitions, "msg_key"), path=path)
     return spark.read.schema(MESSAGE).parquet(path).select("msg_key", "payload")

@@ -85,3 +85,35 @@ def message_stream(
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     return reader.load(folder)
+
+
+def publish_messages(
+    messages: DataFrame,
+    *,
+    format: str = "parquet",
+    path: str | None = None,
+    topic: str | None = None,
+    options: dict[str, str] | None = None,
+) -> None:
+    """Publish ``msg_key`` / ``payload`` rows (see ``encode_keyed_json``).
+
+    ``format="kafka"`` sends them to ``topic`` with ``options`` such as
+    ``kafka.bootstrap.servers``; otherwise they are appended as a topic
+    export at ``path`` with the message columns, readable by
+    :func:`read_topic_export` and :func:`message_stream`.
+    """
+    options = dict(options or {})
+    if format == "kafka":
+        out = messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+        out.write.format("kafka").option("topic", topic).options(**options).save()
+        return
+    if path is None:
+        raise ValueError("a file-backed topic needs a path")
+    export = messages.select(
+        F.spark_partition_id().alias("topic_partition"),
+        F.monotonically_increasing_id().alias("msg_offset"),
+        "msg_key",
+        "payload",
+        F.current_timestamp().alias("broker_ts"),
+    )
+    export.write.mode("append").format(format).options(**options).save(path)
