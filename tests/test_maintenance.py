@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark import catalog, fs
 from tidemark.operators.maintenance import compact, compact_into, manifest_scan, write_manifests
-from tidemark.schemas import RAW_ORDER, raw_order_table, state_table
+from tidemark.schemas import RAW_ORDER, raw_order_table
 from tidemark.sources.tables import scan
 
 UTC = dt.timezone.utc
