@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import duck_rows, rows_of
-from tidemark.plans import enrich, lake, publish, reference_sql as ref, topics
+from tidemark.plans import enrich, lake, maintenance, publish, reference_sql as ref, streams, topics
 
 TOPICS = ["order_msgs", "member_msgs"]
 CASES = [
@@ -20,6 +20,11 @@ CASES = [
     ("join_fanout_per_owner", enrich.join_fanout_per_owner, ref.JOIN_FANOUT_PER_OWNER, TOPICS),
     ("rows_per_ingest_hour", enrich.rows_per_ingest_hour, ref.ROWS_PER_INGEST_HOUR, TOPICS),
     ("live_file_snapshot", lake.live_file_snapshot, ref.LIVE_FILES, ["file_actions"]),
+    ("repair_catalog_partitions", lake.repair_catalog_partitions, ref.CATALOG_PARTITION_SYNC, ["file_actions", "catalog_partitions"]),
+    ("dedup_connector_redelivery", topics.dedup_connector_redelivery, ref.DISTINCT_MESSAGES, TOPICS),
+    ("retried_messages", topics.retried_messages, ref.PRODUCER_RETRIES, TOPICS),
+    ("payload_extra_fields", topics.payload_extra_fields, ref.UNDECLARED_FIELDS, TOPICS),
+    ("generate_manifests", lake.generate_manifests, ref.MANIFEST_ENTRIES, ["file_actions"]),
     ("compaction_plan_by_size", lake.compaction_plan_by_size, ref.COMPACTION_PLAN, ["file_actions"]),
     ("small_file_report", lake.small_file_report, ref.SMALL_FILES, ["file_actions"]),
     ("commit_log_summary", lake.commit_log_summary, ref.COMMIT_SUMMARY, ["file_actions"]),
@@ -46,3 +51,26 @@ def test_upsert_run_once_matches_reference(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     got = rows_of(publish.upsert_run_once(spark, folder))
     assert got == duck_rows(folder, ref.UPSERT_RESULT, TOPICS + ["order_state"])
+
+
+STATE = TOPICS + ["order_state"]
+ON_DISK = [
+    ("upsert_restart_after_failure", publish.upsert_restart_after_failure, ref.UPSERT_RESULT, STATE),
+    ("publish_processed", publish.publish_processed, ref.UPSERT_RESULT, STATE),
+    ("manifest_scan", publish.manifest_scan, ref.UPSERT_RESULT, STATE),
+    ("merge_replay_twice", publish.merge_replay_twice, ref.UPSERT_REPLAYED, STATE),
+    ("merge_drop_null_keys", publish.merge_drop_null_keys, ref.UPSERT_WITHOUT_NULL_KEYS, STATE),
+    ("merge_only_if_newer", publish.merge_only_if_newer, ref.UPSERT_ONLY_IF_NEWER, STATE),
+    ("serving_value_by_tier", publish.serving_value_by_tier, ref.SERVED_VALUE_BY_TIER, STATE),
+    ("auto_refresh_manifests", publish.auto_refresh_manifests, ref.SERVED_ROWS_PER_PARTITION, STATE),
+    ("bootstrap_processed_table", publish.bootstrap_processed_table, ref.STATE_BEFORE, ["order_state"]),
+    ("ingest_both_topics", streams.ingest_both_topics, ref.RAW_TABLE_ROW_COUNTS, TOPICS),
+    ("partition_filtered_read", enrich.partition_filtered_read, ref.RAW_ORDER_ROWS_OF_DAY, TOPICS),
+    ("compact_stream_table_copy", maintenance.compact_stream_table_copy, ref.RAW_ORDER_ROWS, TOPICS),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,tables", ON_DISK, ids=[c[0] for c in ON_DISK])
+def test_on_disk_job_matches_reference_sql(spark, data_dir, name, job, sql, tables):
+    folder = str(data_dir / "sf0.001")
+    assert rows_of(job(spark, folder)) == duck_rows(folder, sql, tables)

@@ -49,8 +49,11 @@ def live_files(actions: DataFrame) -> DataFrame:
 
 
 def url_decode(path) -> F.Column:
-    """Decode %XX escapes as UTF-8 bytes; '+' stays a plus sign."""
-    return F.url_decode(F.regexp_replace(path, r"\+", "%2B"))
+    """Decode %XX escapes as UTF-8 bytes; '+' stays a plus sign.
+
+    A path with a malformed escape is kept as stored rather than failing.
+    """
+    return F.coalesce(F.try_url_decode(F.regexp_replace(path, r"\+", "%2B")), path)
 
 
 def manifest_entries(live: DataFrame) -> DataFrame:
@@ -63,13 +66,7 @@ def manifest_entries(live: DataFrame) -> DataFrame:
     grouped = rows.groupBy("table_path", "partition_dir").agg(
         F.array_sort(F.collect_list("path")).alias("files")
     )
-    manifest_dir = F.concat(
-        F.col("table_path"),
-        F.lit("/_symlink_format_manifest"),
-        F.when(F.col("partition_dir") != "", F.concat(F.lit("/"), F.col("partition_dir"))).otherwise(
-            F.lit("")
-        ),
-    )
+    manifest_dir = F.concat(F.col("table_path"), F.lit("/_symlink_format_manifest/"), F.col("partition_dir"))
     return grouped.select(
         "table_path",
         manifest_dir.alias("manifest_dir"),

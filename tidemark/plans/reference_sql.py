@@ -220,3 +220,82 @@ SELECT * FROM reasons WHERE reason IS NOT NULL"""
 
 
 QUARANTINE_REASONS = _quarantine_sql()
+
+MANIFEST_ENTRIES = "WITH " + _LIVE + """
+SELECT table_path, table_path || '/_symlink_format_manifest/' || partition_dir AS manifest_dir,
+  list_sort(list(table_path || '/' || url_decode(replace(file_path, '+', '%2B')))) AS files,
+  CAST(count(*) AS INTEGER) AS file_count
+FROM live_files GROUP BY table_path, partition_dir"""
+
+CATALOG_PARTITION_SYNC = "WITH " + _LIVE + """,
+l AS (SELECT DISTINCT table_path, part.year AS year, part.month AS month, part.day AS day, part.hour AS hour
+      FROM live_files WHERE table_path LIKE '%/curated' OR table_path LIKE '%/processed'),
+r AS (SELECT DISTINCT table_path, part.year AS year, part.month AS month, part.day AS day, part.hour AS hour
+      FROM catalog_partitions WHERE table_path LIKE '%/curated' OR table_path LIKE '%/processed')
+SELECT *, 'add' AS action FROM (SELECT * FROM l EXCEPT SELECT * FROM r)
+UNION ALL
+SELECT *, 'drop' AS action FROM (SELECT * FROM r EXCEPT SELECT * FROM l)"""
+
+_BOTH = """
+msgs AS (
+  SELECT DISTINCT 'order' AS topic, topic_partition, msg_offset, msg_key, payload, broker_ts FROM order_msgs
+  UNION ALL
+  SELECT DISTINCT 'member' AS topic, topic_partition, msg_offset, msg_key, payload, broker_ts FROM member_msgs
+)"""
+
+DISTINCT_MESSAGES = "WITH " + _BOTH + "\nSELECT * FROM msgs"
+
+PRODUCER_RETRIES = "WITH " + _BOTH + """
+SELECT topic, msg_key, payload, count(*) AS copies, min(broker_ts) AS first_arrival, max(broker_ts) AS last_arrival
+FROM msgs WHERE payload IS NOT NULL GROUP BY topic, msg_key, payload HAVING count(*) > 1"""
+
+UNDECLARED_FIELDS = "WITH " + _BOTH + """,
+objects AS (
+  SELECT topic, topic_partition, msg_offset, payload::JSON AS j FROM msgs
+  WHERE json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
+),
+fields AS (SELECT DISTINCT topic, topic_partition, msg_offset, unnest(json_keys(j)) AS field FROM objects)
+SELECT topic, field, count(*) AS messages FROM fields
+WHERE (topic = 'order' AND field NOT IN ('order_id', 'order_owner', 'order_value', 'timestamp'))
+   OR (topic = 'member' AND field NOT IN ('order_owner', 'membership', 'timestamp'))
+GROUP BY topic, field"""
+
+RAW_ORDER_ROWS = _ALL + "\nSELECT * FROM raw_order"
+
+RAW_MEMBER_ROWS = _ALL + "\nSELECT * FROM raw_member"
+
+RAW_ORDER_ROWS_OF_DAY = _ALL + "\nSELECT * FROM raw_order WHERE year = '24' AND month = '03' AND day = '10'"
+
+RAW_TABLE_ROW_COUNTS = _ALL + """
+SELECT 'raw/order' AS table_name, count(*) AS row_count FROM raw_order
+UNION ALL SELECT 'raw/member', count(*) FROM raw_member"""
+
+STATE_BEFORE = "SELECT * FROM order_state"
+
+UPSERT_REPLAYED = UPSERT_RESULT + "\nUNION ALL\nSELECT * FROM batch WHERE order_id IS NULL"
+
+SERVED_ID_VALUE = "SELECT order_id, order_value FROM (" + UPSERT_RESULT + ")"
+
+SERVED_VALUE_BY_TIER = """SELECT membership, count(*) AS orders, CAST(sum(order_value) AS BIGINT) AS total_value,
+  avg(order_value) AS avg_value FROM (""" + UPSERT_RESULT + ") GROUP BY membership"
+
+SERVED_ROWS_PER_PARTITION = "SELECT year, month, day, hour, count(*) AS rows FROM (" + UPSERT_RESULT + ") GROUP BY ALL"
+
+UPSERT_WITHOUT_NULL_KEYS = _ALL.replace(
+    "batch AS (\n  SELECT * FROM curated\n", "batch AS (\n  SELECT * FROM curated WHERE order_id IS NOT NULL\n"
+) + """
+SELECT s.* FROM order_state s
+WHERE s.order_id IS NULL OR s.order_id NOT IN (SELECT order_id FROM batch)
+UNION ALL
+SELECT * FROM batch"""
+
+UPSERT_ONLY_IF_NEWER = _ALL + """,
+wins AS (
+  SELECT b.order_id FROM batch b JOIN order_state t ON b.order_id = t.order_id
+  WHERE b."timestamp" IS NOT NULL AND (t."timestamp" IS NULL OR b."timestamp" > t."timestamp")
+),
+matched AS (SELECT b.order_id FROM batch b JOIN order_state t ON b.order_id = t.order_id)
+SELECT t.* FROM order_state t WHERE t.order_id IS NULL OR t.order_id NOT IN (SELECT order_id FROM wins)
+UNION ALL
+SELECT b.* FROM batch b
+WHERE b.order_id IS NULL OR b.order_id NOT IN (SELECT order_id FROM matched) OR b.order_id IN (SELECT order_id FROM wins)"""
