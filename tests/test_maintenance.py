@@ -91,3 +91,11 @@ def test_compaction_by_target_size(spark, scratch):
     compact(spark, spec, target_bytes=1 << 30)
     assert _files(spark, spec, "22") == 1 and _files(spark, spec, "23") == 1
     assert sorted(r for r in scan(spark, spec).collect()) == before
+
+
+def test_compaction_refreshes_manifests(spark, scratch):
+    spec = raw_order_table(f"{scratch}/raw/order")
+    _fragmented(spark, spec)
+    write_manifests(spark, spec)
+    compact(spark, spec, where="year = '22'", refresh_manifests=True)
+    assert manifest_scan(spark, spec).count() == 800

@@ -96,3 +96,18 @@ def test_published_messages_decode_back(spark, scratch):
     got = Counter((r.order_id, r.order_owner, r.order_value, r.timestamp) for r in back.collect())
     want = Counter((r.order_id, r.order_owner, r.order_value, r.timestamp) for r in df.collect())
     assert got == want
+
+
+def test_rocksdb_state_gives_the_same_pairs(spark, scratch):
+    orders = raw_order_table(f"{scratch}/raw/order")
+    members = raw_member_table(f"{scratch}/raw/member")
+    os_, ms_ = RUNS[0]
+    _append(spark, orders, [(i, k, i, ts, "22", "03", "15", "05") for i, k, ts in os_], RAW_ORDER)
+    _append(spark, members, [(tier, ts, k) for tier, k, ts in ms_], RAW_MEMBER)
+    curated = state_table(f"{scratch}/curated")
+    q = start_enrich(
+        spark, stream(spark, orders), stream(spark, members), curated, f"{scratch}/cp", trigger="available-now", rocksdb=True
+    )
+    await_all(spark, [q])
+    assert {(r.order_id, r.membership) for r in scan(spark, curated).collect()} == EXPECTED[0]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").find("RocksDB") < 0

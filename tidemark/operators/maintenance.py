@@ -115,6 +115,7 @@ def compact(
     where: str | None = None,
     op_id: str | None = None,
     target_bytes: int | None = None,
+    refresh_manifests: bool = False,
 ) -> swap.SwapReport:
     """Rewrite the table in place into at most ``num_files`` files per partition.
 
@@ -122,7 +123,8 @@ def compact(
     partition columns; other partitions' files are not touched.  With
     ``target_bytes`` each partition gets files of about that size (still at
     most ``num_files``), such as 1 GiB; otherwise file counts follow row
-    counts.
+    counts.  ``refresh_manifests`` rewrites the manifests of the compacted
+    partitions, whose file names changed.
     """
     if is_stream_written(spark, spec.path):
         raise ValueError(
@@ -147,7 +149,10 @@ def compact(
         sizes = files_by_size(spark, spec, target_bytes, where) if target_bytes else None
         _write_compacted(rows, spec, swap.staging_path(root, op_id), num_files, sizes=sizes)
         swap.write_plan(spark, root, op_id, spec.partition_by, parts)
-    return swap.swap(spark, root, op_id, record=record)
+    report = swap.swap(spark, root, op_id, record=record)
+    if refresh_manifests:
+        write_manifests(spark, spec, partitions=report.replaced, removed=report.removed)
+    return report
 
 
 def compact_into(

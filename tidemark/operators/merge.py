@@ -116,6 +116,7 @@ def upsert_into_table(
     only_if_newer: bool = False,
     ts: str = "timestamp",
     interrupt_after: int | None = None,
+    refresh_manifests: bool = False,
 ) -> SwapReport:
     """Merge an already deduplicated ``batch`` into the table at ``spec.path``.
 
@@ -123,7 +124,8 @@ def upsert_into_table(
     A batch already applied is skipped, so a replay never inserts its
     NULL-key row twice.  Only the list of affected partitions reaches the
     driver.  ``interrupt_after`` raises after that many partition swaps, for
-    recovery drills.
+    recovery drills.  ``refresh_manifests`` rewrites the manifests of the
+    partitions the merge replaced and removes those of emptied ones.
     """
     if not spec.partition_by:
         raise ValueError("upsert_into_table rewrites partitions; the table must be partitioned")
@@ -152,4 +154,9 @@ def upsert_into_table(
             swap.mark_applied(spark, root, applied_id, record)
             return swap.SwapReport(applied_id, False)
         swap.write_plan(spark, root, applied_id, parts, affected)
-    return swap.swap(spark, root, applied_id, record=record, interrupt_after=interrupt_after)
+    report = swap.swap(spark, root, applied_id, record=record, interrupt_after=interrupt_after)
+    if refresh_manifests:
+        from tidemark.operators.maintenance import write_manifests
+
+        write_manifests(spark, spec, partitions=report.replaced, removed=report.removed)
+    return report

@@ -17,22 +17,40 @@ def apply_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWr
     return writer.trigger(processingTime=trigger)
 
 
-def start_with_partitions(spark: SparkSession, writer: DataStreamWriter, path: str | None, partitions: int | None):
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_with_partitions(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    path: str | None,
+    partitions: int | None,
+    rocksdb: bool = False,
+):
     """Start ``writer``; ``partitions`` fixes the state/shuffle partitions of a new query.
 
     A query copies the session's settings when it starts and keeps the number
     of state partitions in its checkpoint for good, so it must be chosen for
-    the data the query will see, before its first start.
+    the data the query will see, before its first start.  ``rocksdb`` keeps
+    state in RocksDB on executor disk instead of the JVM heap, for large
+    join state.
     """
-    if partitions is None:
-        return writer.start(path) if path else writer.start()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    settings = {}
+    if partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    if rocksdb:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         return writer.start(path) if path else writer.start()
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], timeout_s: float | None = None) -> None:
