@@ -4,6 +4,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from hypothesis import HealthCheck, given, settings, strategies as st
 
 from tidemark import fs
 from tidemark.operators.enrich import dedup_batch
@@ -97,3 +98,59 @@ def test_actions_and_partition_changes(spark, table):
     upsert_into_table(spark, table, _batch(spark), applied_id="b0")
     status = {r.hour: r.status for r in partition_changes(frozen, scan(spark, table), ["year", "month", "day", "hour"]).collect()}
     assert status == {"04": "same", "05": "changed", "06": "removed", "07": "changed"}
+
+
+
+def _duck_merge(target, batch):
+    import duckdb
+
+    con = duckdb.connect()
+    cols = "order_id INT, order_owner VARCHAR, order_value INT, ts TIMESTAMP, membership VARCHAR, year VARCHAR, month VARCHAR, day VARCHAR, hour VARCHAR"
+    con.execute(f"CREATE TABLE t ({cols})")
+    con.execute(f"CREATE TABLE s ({cols})")
+    naive = [tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in r) for r in target]
+    if naive:
+        con.executemany("INSERT INTO t VALUES (?, ?, ?, ?, ?, ?, ?, ?, ?)", naive)
+    naive = [tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in r) for r in batch]
+    if naive:
+        con.executemany("INSERT INTO s VALUES (?, ?, ?, ?, ?, ?, ?, ?, ?)", naive)
+    con.execute(
+        "MERGE INTO t USING s ON t.order_id = s.order_id WHEN MATCHED THEN UPDATE SET "
+        "order_owner = s.order_owner, order_value = s.order_value, ts = s.ts, membership = s.membership, "
+        "year = s.year, month = s.month, day = s.day, hour = s.hour "
+        "WHEN NOT MATCHED THEN INSERT VALUES (s.order_id, s.order_owner, s.order_value, s.ts, s.membership, "
+        "s.year, s.month, s.day, s.hour)"
+    )
+    return Counter((r[0], r[2], r[8]) for r in con.execute("SELECT * FROM t").fetchall())
+
+
+keys = st.one_of(st.none(), st.integers(min_value=1, max_value=6))
+hours = st.integers(min_value=4, max_value=7)
+minutes = st.integers(min_value=0, max_value=59)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(keys, st.integers(0, 999), hours, minutes), max_size=8, unique_by=lambda r: r[0] if r[0] is not None else object()),
+    st.lists(st.tuples(keys, st.integers(0, 999), hours, minutes), max_size=8, unique_by=lambda r: r[0] if r[0] is not None else object()),
+)
+def test_merge_agrees_with_sql_merge(spark, scratch, target_rows, batch_rows):
+    import uuid
+
+    from tidemark.sources.tables import create_empty_if_absent
+
+    target = [_row(*r) for r in target_rows]
+    # A deduplicated batch: one row per non-NULL key and at most one NULL-key row.
+    nulls = [r for r in batch_rows if r[0] is None][:1]
+    batch = [_row(*r) for r in batch_rows if r[0] is not None] + [_row(*r) for r in nulls]
+    spec = state_table(f"{scratch}/p-{uuid.uuid4().hex[:8]}")
+    if target:
+        write(spark.createDataFrame(target, STATE), spec, mode="errorifexists")
+    else:
+        create_empty_if_absent(spark, spec)
+    upsert_into_table(spark, spec, spark.createDataFrame(batch, STATE), applied_id="b0")
+    merged = _values(spark, spec)
+    assert merged == _duck_merge(target, batch)
+    keyed = [r for r in batch if r[0] is not None]
+    upsert_into_table(spark, spec, spark.createDataFrame(keyed, STATE), applied_id="b1")
+    assert _values(spark, spec) == merged
