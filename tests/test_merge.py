@@ -154,3 +154,21 @@ def test_merge_agrees_with_sql_merge(spark, scratch, target_rows, batch_rows):
     keyed = [r for r in batch if r[0] is not None]
     upsert_into_table(spark, spec, spark.createDataFrame(keyed, STATE), applied_id="b1")
     assert _values(spark, spec) == merged
+
+
+def test_hourly_replay_equals_merging_each_hour_in_turn(spark, data_dir):
+    from tidemark.operators.merge import merge_rows
+    from tidemark.plans import inputs, publish
+
+    folder = str(data_dir / "sf0.001")
+    curated = inputs.curated(spark, folder).collect()
+    state = inputs.order_state(spark, folder)
+    hours = sorted({(r.year, r.month, r.day, r.hour) for r in curated})
+    current = state
+    for h in hours:
+        rows = [r for r in curated if (r.year, r.month, r.day, r.hour) == h]
+        batch = dedup_batch(spark.createDataFrame(rows, STATE))
+        current = spark.createDataFrame(merge_rows(current, batch).collect(), STATE)
+    want = Counter(tuple(r) for r in current.collect())
+    got = Counter(tuple(r) for r in publish.hourly_upsert_replay(spark, folder).collect())
+    assert got == want

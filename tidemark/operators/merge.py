@@ -41,26 +41,34 @@ def merge_rows(
     only_if_newer: bool = False,
     ts: str = "timestamp",
 ) -> DataFrame:
-    """The merged table as a DataFrame (``source`` holds at most one row per non-NULL key)."""
+    """The merged table as a DataFrame (``source`` holds at most one row per non-NULL key).
+
+    NULL keys never match, so their rows bypass the join: every NULL key
+    would otherwise hash to the same shuffle partition, however many there
+    are.
+    """
     cols = target.columns
     source = source.select(*cols)
+    has_key = F.col(key).isNotNull()
+    target_null, target_keyed = target.where(~has_key), target.where(has_key)
+    source_null, source_keyed = source.where(~has_key), source.where(has_key)
     if not only_if_newer:
         # Target rows of keys not in the batch, plus the whole batch.  Only the
         # batch's keys travel to the target side, so a small batch is
         # broadcast and the target is not shuffled.
-        batch_keys = source.select(key).where(F.col(key).isNotNull())
-        kept = target.join(batch_keys, key, "left_anti")
-        return kept.unionByName(source)
-    t = target.select(*[F.col(c).alias(f"__t_{c}") for c in cols], F.lit(True).alias("__t"))
-    s = source.select(*[F.col(c).alias(f"__s_{c}") for c in cols], F.lit(True).alias("__s"))
+        kept = target_keyed.join(source_keyed.select(key), key, "left_anti")
+        return kept.unionByName(target_null).unionByName(source)
+    t = target_keyed.select(*[F.col(c).alias(f"__t_{c}") for c in cols], F.lit(True).alias("__t"))
+    s = source_keyed.select(*[F.col(c).alias(f"__s_{c}") for c in cols], F.lit(True).alias("__s"))
     j = t.join(s, F.col(f"__t_{key}") == F.col(f"__s_{key}"), "full_outer")
     newer = F.col(f"__s_{ts}").isNotNull() & (
         F.col(f"__t_{ts}").isNull() | (F.col(f"__s_{ts}") > F.col(f"__t_{ts}"))
     )
     use_source = F.col("__s").isNotNull() & (F.col("__t").isNull() | newer)
-    return j.select(
+    merged = j.select(
         *[F.when(use_source, F.col(f"__s_{c}")).otherwise(F.col(f"__t_{c}")).alias(c) for c in cols]
     )
+    return merged.unionByName(target_null).unionByName(source_null)
 
 
 def merge_actions(target: DataFrame, source: DataFrame, key: str = "order_id") -> DataFrame:

@@ -59,14 +59,17 @@ def _unmatched(orders: DataFrame, members: DataFrame) -> DataFrame:
     )
     first = F.floor(F.unix_micros(F.col("__ts")) / F.lit(width))
     m = m.withColumn("__b", F.explode(F.array(first, first + 1)))
-    o = orders.withColumn("__ob", F.floor(F.unix_micros(F.col("timestamp")) / F.lit(width)))
+    # Rows without owner or time can match nothing; they skip the join so a
+    # third of all rows being NULL-keyed cannot pile into one task.
+    joinable = F.col("order_owner").isNotNull() & F.col("timestamp").isNotNull()
+    o = orders.where(joinable).withColumn("__ob", F.floor(F.unix_micros(F.col("timestamp")) / F.lit(width)))
     cond = (
         (F.col("order_owner") == F.col("__k"))
         & (F.col("__ob") == F.col("__b"))
         & (F.col("timestamp") >= F.col("__ts"))
         & (F.col("timestamp") <= F.col("__ts") + F.expr(f"INTERVAL {ENRICH_WINDOW}"))
     )
-    return o.join(m, cond, "left_anti").drop("__ob")
+    return o.join(m, cond, "left_anti").drop("__ob").unionByName(orders.where(~joinable))
 
 
 def join_fanout_per_owner(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tidemark.operators.enrich import dedup_batch
 from tidemark.operators.latest import latest_per_key
 from tidemark.operators.maintenance import manifest_scan as read_through_manifests
 from tidemark.operators.maintenance import write_manifests
-from tidemark.operators.merge import merge_actions, partition_changes, upsert_into_table
+from tidemark.operators.merge import merge_actions, merge_rows, partition_changes, upsert_into_table
 from tidemark.plans import inputs
 from tidemark.schemas import INGEST_HOUR, MESSAGE, STATE_COLUMNS, TableSpec, state_table
 from tidemark.session import new_run_dir
@@ -170,10 +170,8 @@ def hourly_upsert_replay(spark: SparkSession, folder: str) -> DataFrame:
     # NULL ids are grouped per hour batch; non-NULL ids across all batches.
     group = F.when(F.col("order_id").isNull(), F.concat_ws("/", *INGEST_HOUR))
     winners = latest_per_key(cur.withColumn("__nullgroup", group), ["order_id", "__nullgroup"], hour_first)
-    winners = winners.drop("__nullgroup")
-    keys = winners.select("order_id").where(F.col("order_id").isNotNull())
-    kept = inputs.order_state(spark, folder).join(keys, "order_id", "left_anti")
-    return kept.unionByName(winners.select(*STATE_COLUMNS))
+    winners = winners.drop("__nullgroup").select(*STATE_COLUMNS)
+    return merge_rows(inputs.order_state(spark, folder), winners)
 
 
 def bootstrap_processed_table(spark: SparkSession, folder: str) -> DataFrame:
