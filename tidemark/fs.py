@@ -109,3 +109,9 @@ class Handle:
 def set_mtime(spark: SparkSession, path: str, millis: int) -> None:
     fs, p = _fs(spark, path)
     fs.setTimes(p, int(millis), -1)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Total bytes under ``path`` (a file or a folder)."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())

@@ -17,6 +17,23 @@ def apply_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWr
     return writer.trigger(processingTime=trigger)
 
 
+# Input bytes per state partition when a stateful query is sized from its input.
+BYTES_PER_STATE_PARTITION = 128 * 1024 * 1024
+
+
+def state_partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    """State partitions for a new stateful query reading about ``input_bytes``.
+
+    One per 128 MiB, at least the cluster's default parallelism and at most
+    the session's shuffle partitions.  The count is fixed for the lifetime of
+    the query's checkpoint, so it is chosen once, from the input at hand.
+    """
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    floor = min(ceiling, spark.sparkContext.defaultParallelism)
+    wanted = -(-input_bytes // BYTES_PER_STATE_PARTITION)
+    return max(floor, min(ceiling, wanted))
+
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
