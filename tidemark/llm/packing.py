@@ -81,14 +81,14 @@ def _exactly(free: np.ndarray, gap: int) -> tuple[int, ...] | None:
         return (gap,)
     if pair := _pair(free, gap):
         return pair
-    for third in np.flatnonzero(free[:gap])[::-1]:
+    for third in np.flatnonzero(free[:gap])[::-1].tolist():
         if 3 * third < gap:
             break
         free[third] -= 1
         pair = _pair(free, gap - third)
         free[third] += 1
         if pair:
-            return (int(third), *pair)
+            return (third, *pair)
     return None
 
 
