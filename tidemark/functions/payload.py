@@ -3,8 +3,8 @@
 ``from_json`` in permissive mode gives exactly the tolerance the ingest wants:
 a field that is missing, null or of the wrong JSON type becomes NULL while
 the other fields survive, extra fields are ignored, and a payload that is not
-a JSON object (NULL, empty, truncated, an array, ``null``, plain text) yields
-NULL in every field.  Integer fields reject JSON strings, fractions and values
+one JSON object (NULL, empty, truncated, an array, ``null``, plain text, an
+object with text after it) yields NULL in every field.  Integer fields reject JSON strings, fractions and values
 beyond 32 bits; string fields take any other JSON value as its JSON text.
 """
 
@@ -14,9 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest magnitude of epoch milliseconds whose microseconds fit in 64 bits.
-_MAX_EPOCH_MILLIS = 9_223_372_036_854_775
-_MAX_EPOCH_SECONDS = 9_223_372_036_854
+# Largest magnitude of an epoch value whose microseconds fit in 64 bits, less
+# two days, so that join windows can be added.
+_MAX_EPOCH_SECONDS = 9_223_372_036_854 - 2 * 86_400
+_MAX_EPOCH_MILLIS = 1000 * _MAX_EPOCH_SECONDS
 
 
 def payload_to_string(value: Column) -> Column:
@@ -25,8 +26,14 @@ def payload_to_string(value: Column) -> Column:
 
 
 def decode_payload(payload: Column, wire_schema: T.StructType) -> Column:
-    """Parse a payload against its wire schema; returns a struct column."""
-    return F.from_json(payload, wire_schema, {"mode": "PERMISSIVE"})
+    """Parse a payload against its wire schema; returns a struct column.
+
+    The parser ignores what follows the first value, so the payload is read as
+    the content of an array, which must have one element.
+    """
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(wire_schema), strict)
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
 
 
 def epoch_to_timestamp(value: Column, unit: str = "ms") -> Column:

@@ -74,19 +74,28 @@ def _spread(
     df: DataFrame, spec: TableSpec, num_files: int, rows_per_file: int, sizes: DataFrame | None = None
 ) -> DataFrame:
     # Files for each partition: from ``sizes`` (partition columns + files)
-    # when given, else enough for ``rows_per_file`` rows each; at most
+    # when given, else enough for ``rows_per_file`` rows each, at most
     # ``num_files``.  The per-partition counts are one row per partition, so
     # joining them back is a broadcast of metadata.
     parts = list(spec.partition_by)
-    if sizes is None:
+    by_rows = sizes is None
+    if by_rows:
         sizes = df.groupBy(*parts).agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("files"))
-    files = F.least(F.lit(num_files), F.greatest(F.lit(1), F.col("files")))
+    files = F.greatest(F.lit(1), F.col("files"))
+    if by_rows:
+        files = F.least(F.lit(num_files), files)
     sizes = sizes.select(*[F.col(c).alias(f"__p_{c}") for c in parts], files.alias("__files"))
     sized = df.join(sizes, [F.col(c).eqNullSafe(F.col(f"__p_{c}")) for c in parts], "left").select(
         *df.columns, "__files"
     )
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in spec.columns]), F.col("__files"))
-    return sized.repartition(*[F.col(c) for c in parts], salt).drop("__files")
+    keys = [*[F.col(c) for c in parts], salt]
+    if by_rows:
+        return sized.repartition(*keys).drop("__files")
+    # A task writes one file to a partition, so there must be a task for each file.
+    total = sizes.agg(F.sum("__files")).first()[0] or 1
+    tasks = max(total, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return sized.repartition(tasks, *keys).drop("__files")
 
 
 def _write_compacted(
@@ -117,13 +126,12 @@ def compact(
     target_bytes: int | None = None,
     refresh_manifests: bool = False,
 ) -> swap.SwapReport:
-    """Rewrite the table in place into at most ``num_files`` files per partition.
+    """Rewrite the table in place into few files per partition.
 
     ``where`` limits the rewrite to partitions matching a predicate on
     partition columns; other partitions' files are not touched.  With
-    ``target_bytes`` each partition gets files of about that size (still at
-    most ``num_files``), such as 1 GiB; otherwise file counts follow row
-    counts.  ``refresh_manifests`` rewrites the manifests of the compacted
+    ``target_bytes`` each partition gets files of about that size, such as
+    1 GiB; otherwise file counts follow row counts, up to ``num_files``.  ``refresh_manifests`` rewrites the manifests of the compacted
     partitions, whose file names changed.
     """
     if is_stream_written(spark, spec.path):
@@ -131,6 +139,7 @@ def compact(
             f"{spec.path} is written by a stream (it has _spark_metadata); "
             "compact it into a separate destination with compact_into"
         )
+    swap.check_no_log(spec.format)
     if where:
         check_partition_predicate(spark, spec, where)
     op_id = op_id or f"compact-{uuid.uuid4().hex[:12]}"

@@ -18,11 +18,21 @@ from tidemark import fs
 MANIFEST_FILE = "manifest"
 
 
+def _arrow_uri(spark: SparkSession, root: str) -> str:
+    """The folder as Spark resolves it (default file system included), in the form that Arrow reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    for scheme, known in (("file:/", "file:///"), ("s3a://", "s3://"), ("s3n://", "s3://")):
+        if uri.startswith(scheme) and not uri.startswith("file://"):
+            return known + uri[len(scheme) :]
+    return uri
+
+
 def _writer(root: str):
     def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        filesystem, base = pafs.FileSystem.from_uri(root)
         manifest_dir = pdf["manifest_dir"].iloc[0]
         target_dir = f"{base}/{manifest_dir}"
         filesystem.create_dir(target_dir, recursive=True)
@@ -42,7 +52,7 @@ def write_manifest_files(spark: SparkSession, entries: DataFrame, root: str) ->
     file any more.
     """
     lines = entries.select("manifest_dir", F.explode("files").alias("path"))
-    written = lines.groupBy("manifest_dir").applyInPandas(_writer(root), "manifest_dir string, written long")
+    written = lines.groupBy("manifest_dir").applyInPandas(_writer(_arrow_uri(spark, root)), "manifest_dir string, written long")
     # Running the write returns only the list of manifest directories.
     done = written.collect()
     _remove_stale(spark, root, {r.manifest_dir for r in done})

@@ -128,19 +128,23 @@ def upsert_into_table(
 ) -> SwapReport:
     """Merge an already deduplicated ``batch`` into the table at ``spec.path``.
 
-    ``applied_id`` names the batch (for a stream: query name and batch id).
+    ``applied_id`` names the batch (for a stream: query id and batch id).
     A batch already applied is skipped, so a replay never inserts its
-    NULL-key row twice.  Only the list of affected partitions reaches the
+    NULL-key row twice, but its manifests are refreshed again.  Only the list of affected partitions reaches the
     driver.  ``interrupt_after`` raises after that many partition swaps, for
     recovery drills.  ``refresh_manifests`` rewrites the manifests of the
     partitions the merge replaced and removes those of emptied ones.
     """
     if not spec.partition_by:
         raise ValueError("upsert_into_table rewrites partitions; the table must be partitioned")
+    swap.check_no_log(spec.format)
     parts = list(spec.partition_by)
     root = spec.path
     if swap.is_applied(spark, root, applied_id):
-        return swap.SwapReport(applied_id, True)
+        report = swap.applied_report(spark, root, applied_id)
+        if refresh_manifests:
+            _refresh(spark, spec, report)
+        return report
     record = {"operation": "merge", "data_change": True}
     if not swap.has_plan(spark, root, applied_id):
         staging = swap.staging_path(root, applied_id)
@@ -164,7 +168,11 @@ def upsert_into_table(
         swap.write_plan(spark, root, applied_id, parts, affected)
     report = swap.swap(spark, root, applied_id, record=record, interrupt_after=interrupt_after)
     if refresh_manifests:
-        from tidemark.operators.maintenance import write_manifests
-
-        write_manifests(spark, spec, partitions=report.replaced, removed=report.removed)
+        _refresh(spark, spec, report)
     return report
+
+
+def _refresh(spark: SparkSession, spec: TableSpec, report: SwapReport) -> None:
+    from tidemark.operators.maintenance import write_manifests
+
+    write_manifests(spark, spec, partitions=report.replaced, removed=report.removed)

@@ -89,6 +89,18 @@ def is_applied(spark: SparkSession, root: str, op_id: str) -> bool:
     return fs.exists(spark, log_path(root, op_id))
 
 
+def applied_report(spark: SparkSession, root: str, op_id: str) -> SwapReport:
+    """What an operation that is already applied had changed."""
+    entry = json.loads(fs.read_text(spark, log_path(root, op_id)))
+    return SwapReport(op_id, True, *[[tuple(v) for v in entry[k]] for k in ("replaced", "removed")])
+
+
+def check_no_log(table_format: str) -> None:
+    """Refuse formats whose own log names the live files; replacing directories would damage them."""
+    if table_format.lower() in ("delta", "iceberg", "hudi"):
+        raise ValueError(f"{table_format} tables keep their own log: use the format's MERGE and compaction")
+
+
 def has_plan(spark: SparkSession, root: str, op_id: str) -> bool:
     return fs.exists(spark, f"{staging_path(root, op_id)}/_PLAN.json")
 

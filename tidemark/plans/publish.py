@@ -239,7 +239,12 @@ def serving_narrow_table(spark: SparkSession, folder: str) -> DataFrame:
         types={"order_owner": "varchar(20)"},
     )
     catalog.repair_partitions(spark, table)
-    return catalog.select_all(spark, table)
+    # A table's VARCHAR length limits writes only; the view cuts what readers get.
+    spark.sql(
+        f"CREATE VIEW {table}_served AS SELECT order_id, left(order_owner, 20) AS order_owner, "
+        f"order_value, timestamp, {', '.join(INGEST_HOUR)} FROM {table}"
+    )
+    return catalog.select_all(spark, f"{table}_served")
 
 
 def view_all_processed(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,12 +285,12 @@ def auto_refresh_manifests(spark: SparkSession, folder: str) -> DataFrame:
     return read_through_manifests(spark, run.target).groupBy(*INGEST_HOUR).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def publish_keyed_json(spark: SparkSession, folder: str, partitions: int = 4) -> DataFrame:
+def publish_keyed_json(spark: SparkSession, folder: str) -> DataFrame:
     """Current-state rows published as keyed JSON messages, written as a topic export."""
     run = upserted(spark, folder, "publish_keyed_json")
     rows = scan(spark, run.target)
     msgs = encode_keyed_json(rows, ["order_id"], ["order_id", "order_owner", "order_value", "timestamp", "membership"])
     path = f"{run.root}/published/processed_msgs.parquet"
     # Messages of one key land in one topic partition, as a keyed producer does.
-    publish_messages(msgs.repartition(partitions, "msg_key"), path=path)
+    publish_messages(msgs.repartition("msg_key"), path=path)
     return spark.read.schema(MESSAGE).parquet(path).select("msg_key", "payload")

@@ -51,6 +51,16 @@ def write(df: DataFrame, spec: TableSpec, mode: str = "append", path: str | None
     )
 
 
+#: Files that one micro-batch writes to a partition at most; a hot partition is written by as many tasks.
+STREAM_FILES = 4
+
+
+def clustered(df: DataFrame, spec: TableSpec, files: int = STREAM_FILES) -> DataFrame:
+    """Rows of a stream dealt by partition, so that a micro-batch writes few files to each."""
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files))
+    return df.repartition(*[F.col(c) for c in spec.partition_by], salt)
+
+
 def holds_table(spark: SparkSession, path: str) -> bool:
     """True when ``path`` already holds a table (files or a completed empty write)."""
     return fs.exists(spark, path) and bool(fs.list_names(spark, path))

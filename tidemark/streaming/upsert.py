@@ -2,13 +2,16 @@
 
 Every micro-batch is deduplicated to one row per order and merged into the
 target with :func:`tidemark.operators.merge.upsert_into_table`.  The merge is
-keyed by the query name and batch id, so a batch replayed after a failure is
+keyed by the streaming query's id, which belongs to its checkpoint, and the
+batch id.  A new checkpoint's batches are therefore its own, while a batch replayed after a failure is
 skipped if it was applied and finished if it was interrupted mid-swap.  Run
 with ``trigger="available-now"`` it is the hourly run-once job.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,18 +37,21 @@ def start_upsert(
 ) -> StreamingQuery:
     """Start the upsert stream; the target is created empty if absent, never overwritten.
 
-    ``on_batch(report)`` is called after each applied batch (for example to
-    refresh the touched partitions' manifests).
+    ``on_batch(report)`` is called after each batch (for example to refresh the
+    touched partitions' manifests), also after one that was applied before a
+    failure: what follows the merge may not have been done then.
     """
     create_empty_if_absent(spark, target)
 
+    started: Future[StreamingQuery] = Future()
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where("order_id IS NOT NULL") if drop_null_keys else batch
         report = upsert_into_table(
             spark,
             target,
             dedup_batch(rows),
-            applied_id=f"{name}-{batch_id}",
+            applied_id=f"{started.result().id}-{batch_id}",
             only_if_newer=only_if_newer,
             interrupt_after=interrupt_after,
         )
@@ -58,4 +64,6 @@ def start_upsert(
         .option("checkpointLocation", checkpoint)
         .queryName(name)
     )
-    return apply_trigger(writer, trigger).start()
+    query = apply_trigger(writer, trigger).start()
+    started.set_result(query)
+    return query
