@@ -20,6 +20,7 @@ CASES = [
     ("join_fanout_per_owner", enrich.join_fanout_per_owner, ref.JOIN_FANOUT_PER_OWNER, TOPICS),
     ("rows_per_ingest_hour", enrich.rows_per_ingest_hour, ref.ROWS_PER_INGEST_HOUR, TOPICS),
     ("live_file_snapshot", lake.live_file_snapshot, ref.LIVE_FILES, ["file_actions"]),
+    ("expired_data_files", lake.expired_data_files, ref.EXPIRED_FILES, ["file_actions"]),
     ("repair_catalog_partitions", lake.repair_catalog_partitions, ref.CATALOG_PARTITION_SYNC, ["file_actions", "catalog_partitions"]),
     ("dedup_connector_redelivery", topics.dedup_connector_redelivery, ref.DISTINCT_MESSAGES, TOPICS),
     ("retried_messages", topics.retried_messages, ref.PRODUCER_RETRIES, TOPICS),

@@ -24,9 +24,9 @@ def partition_dir(file_path) -> F.Column:
 
 def live_files(actions: DataFrame) -> DataFrame:
     """One row per live file: table_path, file_path, size_bytes, num_records, version, part."""
-    acts = distinct_actions(actions)
     # Ordering (version, is_remove): at equal versions the remove sorts last.
-    latest = acts.groupBy("table_path", "file_path").agg(
+    # Actions that the log holds twice don't change a maximum.
+    latest = actions.groupBy("table_path", "file_path").agg(
         F.max(
             F.struct(
                 F.col("version"),
@@ -48,6 +48,32 @@ def live_files(actions: DataFrame) -> DataFrame:
     )
 
 
+def expired_files(actions: DataFrame, retention_hours: int = 168) -> DataFrame:
+    """Files removed at least ``retention_hours`` before their table's last commit.
+
+    Returns (table_path, file_path, removed_at, size_bytes); the size is that
+    of the latest add, or else of the remove.  Their data can be deleted: no
+    reader of a version inside the retention time needs it.
+    """
+    files = actions.groupBy("table_path", "file_path").agg(
+        F.max(F.struct("version", (F.col("action") == "remove").alias("removed"), "commit_ts", "size_bytes")).alias("last"),
+        F.max(F.when(F.col("action") == "add", F.struct("version", "size_bytes"))).alias("added"),
+    )
+    tables = actions.groupBy("table_path").agg(F.max("commit_ts").alias("newest"))
+    limit = F.col("newest") - F.make_dt_interval(hours=F.lit(retention_hours))
+    return (
+        files.where("last.removed")
+        .join(tables, "table_path")
+        .where(F.col("last.commit_ts") <= limit)
+        .select(
+            "table_path",
+            "file_path",
+            F.col("last.commit_ts").alias("removed_at"),
+            F.coalesce("added.size_bytes", "last.size_bytes").alias("size_bytes"),
+        )
+    )
+
+
 def url_decode(path) -> F.Column:
     """Decode %XX escapes as UTF-8 bytes; '+' stays a plus sign.
 

@@ -23,6 +23,11 @@ def live_file_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return log.live_files(_actions(spark, folder)).drop("part")
 
 
+def expired_data_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Data files removed over a week before their table's last commit, to delete from storage."""
+    return log.expired_files(_actions(spark, folder))
+
+
 def generate_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """Manifests of every partition of every table, written under a fresh lake root."""
     entries = log.manifest_entries(log.live_files(_actions(spark, folder)))

@@ -299,3 +299,19 @@ SELECT t.* FROM order_state t WHERE t.order_id IS NULL OR t.order_id NOT IN (SEL
 UNION ALL
 SELECT b.* FROM batch b
 WHERE b.order_id IS NULL OR b.order_id NOT IN (SELECT order_id FROM matched) OR b.order_id IN (SELECT order_id FROM wins)"""
+
+EXPIRED_FILES = """
+WITH actions AS (SELECT DISTINCT * FROM file_actions),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY table_path, file_path ORDER BY version DESC, action DESC) AS place
+    FROM actions
+),
+adds AS (
+    SELECT table_path, file_path, arg_max_null(size_bytes, version) AS size_bytes
+    FROM actions WHERE action = 'add' GROUP BY ALL
+),
+newest AS (SELECT table_path, max(commit_ts) AS commit_ts FROM actions GROUP BY ALL)
+SELECT r.table_path, r.file_path, r.commit_ts AS removed_at, coalesce(a.size_bytes, r.size_bytes) AS size_bytes
+FROM ranked r JOIN newest n USING (table_path) LEFT JOIN adds a USING (table_path, file_path)
+WHERE r.place = 1 AND r.action = 'remove' AND r.commit_ts <= n.commit_ts - INTERVAL 168 HOUR
+"""
