@@ -20,7 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
@@ -68,3 +68,36 @@ def interval_join(
         cond = cond & (F.col("__bucket") == F.col("__r_bucket"))
     joined = lf.join(r, cond, "inner")
     return joined.select(*[F.col(c) for c in left.columns], *[F.col(f"__r_{c}").alias(c) for c in right_columns])
+
+
+def interval_join_size(left: DataFrame, right: DataFrame, *, key: str, ts: str = "timestamp", within: str = "1 hour") -> DataFrame:
+    """Per key, the ``pairs`` that the join would give, and the timed ``left_rows`` and ``right_rows``.
+
+    No pair is made.  A left row at time t meets the right rows from t - within
+    to t.  Those lie in t's own bucket up to t, and in the bucket before from
+    t - within on, so running counts inside each bucket give their number.
+    """
+    width = interval_micros(within)
+    at = F.unix_micros(F.col(ts))
+
+    def events(rows: DataFrame, place: int, back: int = 0) -> DataFrame:
+        timed = rows.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+        return timed.select(F.col(key), (at - back).alias("__at"), F.lit(place).alias("__place"))
+
+    # At equal times a window's start comes before the right rows and its end after them.
+    start, row, end = 0, 1, 2
+    line = events(left, start, width).unionByName(events(right, row)).unionByName(events(left, end))
+    line = line.withColumn("__bucket", F.floor(F.col("__at") / F.lit(width)))
+    so_far = Window.partitionBy(key, "__bucket").orderBy("__at", "__place").rowsBetween(Window.unboundedPreceding, 0)
+    counted = line.withColumn("__seen", F.count_if(F.col("__place") == row).over(so_far))
+
+    def seen(place: int) -> Column:
+        return F.sum(F.when(F.col("__place") == place, F.col("__seen")).otherwise(0))
+
+    rows, starts, ends = (F.count_if(F.col("__place") == place) for place in (row, start, end))
+    return (
+        counted.groupBy(key, "__bucket")
+        .agg((seen(end) + starts * rows - seen(start)).alias("__pairs"), ends.alias("__left"), rows.alias("__right"))
+        .groupBy(key)
+        .agg(F.sum("__pairs").alias("pairs"), F.sum("__left").alias("left_rows"), F.sum("__right").alias("right_rows"))
+    )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import audit
-from tidemark.operators.enrich import BATCH_ORDER, ENRICH_WINDOW, enrich
-from tidemark.operators.interval_join import interval_join, interval_micros
+from tidemark.operators.enrich import BATCH_ORDER, ENRICH_WINDOW
+from tidemark.operators.interval_join import interval_join, interval_join_size, interval_micros
 from tidemark.operators.latest import latest_per_key
 from tidemark.plans import inputs
 from tidemark.operators.decode import raw_member_rows, raw_order_rows
@@ -74,25 +74,10 @@ def _unmatched(orders: DataFrame, members: DataFrame) -> DataFrame:
 
 def join_fanout_per_owner(spark: SparkSession, folder: str) -> DataFrame:
     """Per owner: enrich pairs and the non-NULL-time rows on each side."""
-    orders = inputs.raw_orders(spark, folder)
-    members = inputs.raw_members(spark, folder)
-    pairs = enrich(orders, members).groupBy("order_owner").agg(F.count(F.lit(1)).alias("pairs"))
-    o = (
-        orders.where(F.col("timestamp").isNotNull())
-        .groupBy("order_owner")
-        .agg(F.count(F.lit(1)).alias("order_rows"))
-    )
-    m = (
-        members.where(F.col("timestamp").isNotNull())
-        .groupBy("order_owner")
-        .agg(F.count(F.lit(1)).alias("member_rows"))
-    )
-    return pairs.join(o, "order_owner", "left").join(m, "order_owner", "left").select(
-        "order_owner",
-        "pairs",
-        F.coalesce("order_rows", F.lit(0)).alias("order_rows"),
-        F.coalesce("member_rows", F.lit(0)).alias("member_rows"),
+    sizes = interval_join_size(
+        inputs.raw_orders(spark, folder), inputs.raw_members(spark, folder), key="order_owner", within=ENRICH_WINDOW
     )
+    return sizes.where("pairs > 0").toDF("order_owner", "pairs", "order_rows", "member_rows")
 
 
 def late_pair_backfill(spark: SparkSession, folder: str) -> DataFrame:
