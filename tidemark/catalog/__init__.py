@@ -25,7 +25,7 @@ def _literal(value: str) -> str:
 
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """``CREATE DATABASE IF NOT EXISTS`` (C1)."""
+    """``CREATE DATABASE IF NOT EXISTS``."""
     loc = f" LOCATION {_literal(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)}{loc}")
 
@@ -45,7 +45,7 @@ def register_external_table(
     columns: list[str] | None = None,
     types: Mapping[str, str] | None = None,
 ) -> None:
-    """Declare a partitioned table over existing files, if absent (C2).
+    """Declare a partitioned table over existing files, if absent.
 
     ``columns`` narrows the declaration (partition columns are always kept);
     ``types`` overrides column types, such as ``{"order_owner": "varchar(20)"}``.
@@ -65,14 +65,14 @@ def register_external_table(
 
 
 def add_partition(spark: SparkSession, name: str, values: Mapping[str, str], location: str | None = None) -> None:
-    """Register one partition; registering it again is a no-op (C3)."""
+    """Register one partition; registering it again is a no-op."""
     spec = ", ".join(f"`{k}` = {_literal(v)}" for k, v in values.items())
     loc = f" LOCATION {_literal(location)}" if location else ""
     spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS PARTITION ({spec}){loc}")
 
 
 def repair_partitions(spark: SparkSession, name: str) -> None:
-    """Register every partition directory present and drop those that are gone (C4)."""
+    """Register every partition directory present and drop those that are gone."""
     spark.sql(f"MSCK REPAIR TABLE {_quote(name)} SYNC PARTITIONS")
 
 
@@ -85,6 +85,6 @@ def select_all(spark: SparkSession, name: str) -> DataFrame:
 
 
 def sql_over_view(df: DataFrame, view: str, sql: str | None = None) -> DataFrame:
-    """Expose ``df`` as a temporary view and run ``sql`` (default: every row) (C5)."""
+    """Expose ``df`` as a temporary view and run ``sql`` (default: every row)."""
     df.createOrReplaceTempView(view)
     return df.sparkSession.sql(sql or f"SELECT * FROM `{view}`")

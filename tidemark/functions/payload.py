@@ -33,7 +33,9 @@ def decode_payload(payload: Column, wire_schema: T.StructType) -> Column:
     """
     strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     values = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(wire_schema), strict)
-    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+    # The lambda names the parsed value; naming it twice outside would parse the payload twice.
+    only = F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    return F.get(only, F.lit(0))
 
 
 def epoch_to_timestamp(value: Column, unit: str = "ms") -> Column:

@@ -20,7 +20,7 @@ def scan(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 
 def stream(spark: SparkSession, spec: TableSpec, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table's existing rows, then each later append (S2)."""
+    """A table's existing rows, then each later append."""
     reader = spark.readStream.schema(spec.schema).format(spec.format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -67,7 +67,7 @@ def holds_table(spark: SparkSession, path: str) -> bool:
 
 
 def create_empty_if_absent(spark: SparkSession, spec: TableSpec) -> bool:
-    """Create a zero-row table at ``spec.path`` unless one is there (W5).
+    """Create a zero-row table at ``spec.path`` unless one is there.
 
     Never overwrites: an existing table is left exactly as it is.  Returns
     True when the table was created.

@@ -1,4 +1,4 @@
-"""Streaming upsert: curated stream -> current-state table (T8, E3).
+"""Streaming upsert: curated stream -> current-state table.
 
 Every micro-batch is deduplicated to one row per order and merged into the
 target with :func:`tidemark.operators.merge.upsert_into_table`.  The merge is
