@@ -10,11 +10,12 @@ from tidemark.functions.time import ingest_hour_values
 from tidemark.schemas import INGEST_HOUR, MEMBER_WIRE, ORDER_FIELDS, ORDER_WIRE
 
 
-def decode_orders(messages: DataFrame, time_unit: str = "ms") -> DataFrame:
+def decode_orders(messages: DataFrame, time_unit: str = "ms", decodable: str | None = None) -> DataFrame:
     """One typed order row per message; undecodable payloads give NULL fields.
 
     Columns: topic_partition, msg_offset, order_id, order_owner, order_value,
-    timestamp, arrival_ts (the broker's append time).
+    timestamp, arrival_ts (the broker's append time).  ``decodable`` names a
+    further column that tells whether the payload is a JSON object.
     """
     p = decode_payload(F.col("payload"), ORDER_WIRE)
     return messages.select(
@@ -25,6 +26,7 @@ def decode_orders(messages: DataFrame, time_unit: str = "ms") -> DataFrame:
         p["order_value"].alias("order_value"),
         epoch_to_timestamp(p["timestamp"], time_unit).alias("timestamp"),
         F.col("broker_ts").alias("arrival_ts"),
+        *([p.isNotNull().alias(decodable)] if decodable else []),
     )
 
 

@@ -22,12 +22,15 @@ swap resume without recomputing from a half-updated table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import fs
 from tidemark.operators import swap
+from tidemark.operators.maintenance import write_manifests
 from tidemark.operators.swap import SwapReport
 from tidemark.schemas import TableSpec
 from tidemark.sources.tables import conform, scan, write
@@ -43,32 +46,29 @@ def merge_rows(
 ) -> DataFrame:
     """The merged table as a DataFrame (``source`` holds at most one row per non-NULL key).
 
-    NULL keys never match, so their rows bypass the join: every NULL key
-    would otherwise hash to the same shuffle partition, however many there
-    are.
+    NULL keys never match.
     """
     cols = target.columns
     source = source.select(*cols)
-    has_key = F.col(key).isNotNull()
-    target_null, target_keyed = target.where(~has_key), target.where(has_key)
-    source_null, source_keyed = source.where(~has_key), source.where(has_key)
+    # Rows without a key join on a hash of themselves as well, which spreads them.
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*cols)).otherwise(F.lit(0))
+    target = target.withColumn("__spread", spread)
     if not only_if_newer:
         # Target rows of keys not in the batch, plus the whole batch.  Only the
         # batch's keys travel to the target side, so a small batch is
         # broadcast and the target is not shuffled.
-        kept = target_keyed.join(source_keyed.select(key), key, "left_anti")
-        return kept.unionByName(target_null).unionByName(source)
-    t = target_keyed.select(*[F.col(c).alias(f"__t_{c}") for c in cols], F.lit(True).alias("__t"))
-    s = source_keyed.select(*[F.col(c).alias(f"__s_{c}") for c in cols], F.lit(True).alias("__s"))
-    j = t.join(s, F.col(f"__t_{key}") == F.col(f"__s_{key}"), "full_outer")
+        replaced = source.where(F.col(key).isNotNull()).select(key, F.lit(0).cast("long").alias("__spread"))
+        return target.join(replaced, [key, "__spread"], "left_anti").select(*cols).unionByName(source)
+    t = target.select(*[F.col(c).alias(f"__t_{c}") for c in cols], "__spread", F.lit(True).alias("__t"))
+    s = source.select(*[F.col(c).alias(f"__s_{c}") for c in cols], spread.alias("__s_spread"), F.lit(True).alias("__s"))
+    same = (F.col(f"__t_{key}") == F.col(f"__s_{key}")) & (F.col("__spread") == F.col("__s_spread"))
     newer = F.col(f"__s_{ts}").isNotNull() & (
         F.col(f"__t_{ts}").isNull() | (F.col(f"__s_{ts}") > F.col(f"__t_{ts}"))
     )
     use_source = F.col("__s").isNotNull() & (F.col("__t").isNull() | newer)
-    merged = j.select(
+    return t.join(s, same, "full_outer").select(
         *[F.when(use_source, F.col(f"__s_{c}")).otherwise(F.col(f"__t_{c}")).alias(c) for c in cols]
     )
-    return merged.unionByName(target_null).unionByName(source_null)
 
 
 def merge_actions(target: DataFrame, source: DataFrame, key: str = "order_id") -> DataFrame:
@@ -129,50 +129,107 @@ def upsert_into_table(
     """Merge an already deduplicated ``batch`` into the table at ``spec.path``.
 
     ``applied_id`` names the batch (for a stream: query id and batch id).
-    A batch already applied is skipped, so a replay never inserts its
-    NULL-key row twice, but its manifests are refreshed again.  Only the list of affected partitions reaches the
-    driver.  ``interrupt_after`` raises after that many partition swaps, for
-    recovery drills.  ``refresh_manifests`` rewrites the manifests of the
-    partitions the merge replaced and removes those of emptied ones.
+    ``interrupt_after`` raises after that many partition swaps, for recovery
+    drills.  See :func:`rewrite_partitions` for replays and manifests.
+    """
+    parts = list(spec.partition_by)
+    src = conform(batch, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        batch_keys = src.select(key).where(F.col(key).isNotNull())
+        matched = scan(spark, spec).select(key, *parts).join(batch_keys, key, "left_semi").select(*parts)
+        return rewrite_partitions(
+            spark,
+            spec,
+            matched.union(src.select(*parts)),
+            lambda old: merge_rows(old, src, key, only_if_newer=only_if_newer, ts=ts),
+            applied_id=applied_id,
+            operation="merge",
+            interrupt_after=interrupt_after,
+            refresh_manifests=refresh_manifests,
+        )
+    finally:
+        src.unpersist()
+
+
+def delete_from_table(
+    spark: SparkSession, spec: TableSpec, keys: DataFrame, *, applied_id: str, refresh_manifests: bool = False
+) -> SwapReport:
+    """Delete all rows whose key is in ``keys`` (one column); NULL keys match nothing."""
+    (key,) = keys.columns
+    held = scan(spark, spec).select(key, *spec.partition_by).join(keys, key, "left_semi")
+    return rewrite_partitions(
+        spark,
+        spec,
+        held.select(*spec.partition_by),
+        lambda old: old.join(keys, key, "left_anti"),
+        applied_id=applied_id,
+        operation="delete",
+        refresh_manifests=refresh_manifests,
+    )
+
+
+def correct_table(
+    spark: SparkSession, spec: TableSpec, corrections: DataFrame, *, applied_id: str, refresh_manifests: bool = False
+) -> SwapReport:
+    """Add and remove whole rows; ``corrections`` has an ``action`` and the table's columns.
+
+    Each ``remove`` takes away one equal row, however many there are.
+    """
+
+    def corrected(old: DataFrame) -> DataFrame:
+        removed, added = (corrections.where(F.col("action") == a).select(*spec.columns) for a in ("remove", "add"))
+        return old.exceptAll(removed).unionByName(added)
+
+    return rewrite_partitions(
+        spark,
+        spec,
+        corrections.select(*spec.partition_by),
+        corrected,
+        applied_id=applied_id,
+        operation="correct",
+        refresh_manifests=refresh_manifests,
+    )
+
+
+def rewrite_partitions(
+    spark: SparkSession,
+    spec: TableSpec,
+    touched: DataFrame,
+    change: Callable[[DataFrame], DataFrame],
+    *,
+    applied_id: str,
+    operation: str,
+    interrupt_after: int | None = None,
+    refresh_manifests: bool = False,
+) -> SwapReport:
+    """Replace the rows of the ``touched`` partitions by ``change`` of them, once per ``applied_id``.
+
+    An operation already applied is skipped, so a replay never inserts a row
+    without a key twice, but its manifests are refreshed again.  Only the list
+    of touched partitions reaches the driver.  ``refresh_manifests`` rewrites
+    the manifests of replaced partitions and removes those of emptied ones.
     """
     if not spec.partition_by:
-        raise ValueError("upsert_into_table rewrites partitions; the table must be partitioned")
+        raise ValueError("whole partitions are rewritten; the table must be partitioned")
     swap.check_no_log(spec.format)
     parts = list(spec.partition_by)
     root = spec.path
     if swap.is_applied(spark, root, applied_id):
         report = swap.applied_report(spark, root, applied_id)
-        if refresh_manifests:
-            _refresh(spark, spec, report)
-        return report
-    record = {"operation": "merge", "data_change": True}
-    if not swap.has_plan(spark, root, applied_id):
-        staging = swap.staging_path(root, applied_id)
-        if fs.exists(spark, staging):
-            fs.delete(spark, staging)  # an unfinished staging write of this same batch
-        src = conform(batch, spec).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            target = scan(spark, spec)
-            batch_keys = src.select(key).where(F.col(key).isNotNull())
-            matched = target.select(key, *parts).join(batch_keys, key, "left_semi").select(*parts)
-            affected = [tuple(r) for r in matched.union(src.select(*parts)).distinct().collect()]
-            if affected:
-                old = target.where(swap.partition_in(parts, affected))
-                merged = merge_rows(old, src, key, only_if_newer=only_if_newer, ts=ts)
-                write(merged, spec, mode="overwrite", path=staging)
-        finally:
-            src.unpersist()
-        if not affected:
-            swap.mark_applied(spark, root, applied_id, record)
-            return swap.SwapReport(applied_id, False)
-        swap.write_plan(spark, root, applied_id, parts, affected)
-    report = swap.swap(spark, root, applied_id, record=record, interrupt_after=interrupt_after)
+    else:
+        record = {"operation": operation, "data_change": True}
+        if not swap.has_plan(spark, root, applied_id):
+            staging = swap.staging_path(root, applied_id)
+            if fs.exists(spark, staging):
+                fs.delete(spark, staging)  # an unfinished staging write of this same operation
+            affected = [tuple(r) for r in touched.distinct().collect()]
+            if not affected:
+                swap.mark_applied(spark, root, applied_id, record)
+                return SwapReport(applied_id, False)
+            old = scan(spark, spec).where(swap.partition_in(parts, affected))
+            write(change(old), spec, mode="overwrite", path=staging)
+            swap.write_plan(spark, root, applied_id, parts, affected)
+        report = swap.swap(spark, root, applied_id, record=record, interrupt_after=interrupt_after)
     if refresh_manifests:
-        _refresh(spark, spec, report)
+        write_manifests(spark, spec, partitions=report.replaced, removed=report.removed)
     return report
-
-
-def _refresh(spark: SparkSession, spec: TableSpec, report: SwapReport) -> None:
-    from tidemark.operators.maintenance import write_manifests
-
-    write_manifests(spark, spec, partitions=report.replaced, removed=report.removed)
