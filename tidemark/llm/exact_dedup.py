@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.rows import rows_with_ids
 from tidemark.llm.text import ascii_lower, whole_text
 
 
@@ -41,5 +42,4 @@ def exact_copies(documents: DataFrame, id_column: str = "doc_id", text_column: s
 
 def drop_exact_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents that stay, with all their columns."""
-    kept = exact_copies(documents, id_column, text_column).where("kept").select(F.col(id_column).alias("_kept_id")).distinct()
-    return documents.join(kept, F.col(id_column).eqNullSafe(F.col("_kept_id")), "left_semi")
+    return rows_with_ids(documents, exact_copies(documents, id_column, text_column).where("kept"), id_column)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.ranking import buckets_for, running_total, shuffled
+from tidemark.llm.rows import unused_name
 from tidemark.llm.text import whole_text, word_count
 
 SEED = 20
@@ -134,11 +135,12 @@ def mixed_documents(documents: DataFrame, mix: DataFrame, id_column: str = "doc_
     A document taken in part is used whole, so each source exceeds its share by
     less than one document.
     """
+    used, times = unused_name(documents, "_used"), unused_name(documents, "_uses")
     uses = mix.where("taken > 0").select(
-        F.col(id_column).alias("_used"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_uses")
+        F.col(id_column).alias(used), F.ceil(F.col("taken") / F.col("size")).cast("int").alias(times)
     )
     return (
-        documents.join(uses, F.col(id_column).eqNullSafe(F.col("_used")))
-        .withColumn("_uses", F.explode(F.expr("sequence(1, _uses)")))
+        documents.join(uses, F.col(id_column).eqNullSafe(F.col(used)))
+        .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times))))
         .select(*documents.columns)
     )

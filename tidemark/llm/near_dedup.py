@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components, lowest_linked
+from tidemark.llm.rows import rows_with_ids
 from tidemark.llm.words import LOWERED, Texts, mix, slices
 
 #: Signature registers, in bands of ROWS: a pair at similarity 0.75 shares no band with probability 5e-6.
@@ -236,5 +237,4 @@ def near_duplicates(
 
 def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One document of each component, with all its columns."""
-    kept = near_duplicates(documents, id_column, text_column).where("kept").select(F.col(id_column).alias("_kept_id")).distinct()
-    return documents.join(kept, F.col(id_column).eqNullSafe(F.col("_kept_id")), "left_semi")
+    return rows_with_ids(documents, near_duplicates(documents, id_column, text_column).where("kept"), id_column)

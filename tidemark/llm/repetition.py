@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.rows import rows_with_ids
 from tidemark.llm.words import Texts, slices
 
 #: Largest share of a text's word characters inside repeated n-grams, by length in words:
@@ -128,5 +129,4 @@ def repetition_quality(documents: DataFrame, id_column: str = "doc_id", text_col
 
 def drop_repetitive(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents that the rules keep, with all their columns."""
-    kept = repetition_quality(documents, id_column, text_column).where("kept").select(F.col(id_column).alias("_kept_id")).distinct()
-    return documents.join(kept, F.col(id_column).eqNullSafe(F.col("_kept_id")), "left_semi")
+    return rows_with_ids(documents, repetition_quality(documents, id_column, text_column).where("kept"), id_column)
