@@ -16,18 +16,18 @@ from pyspark.sql import types as T
 from tidemark.schemas import TableSpec
 
 
-def _quote(name: str) -> str:
+def quoted(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def _literal(value: str) -> str:
+def literal(value: str) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
     """``CREATE DATABASE IF NOT EXISTS``."""
-    loc = f" LOCATION {_literal(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)}{loc}")
+    loc = f" LOCATION {literal(location)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}{loc}")
 
 
 def column_ddl(schema: T.StructType, overrides: Mapping[str, str] | None = None) -> str:
@@ -59,25 +59,25 @@ def register_external_table(
         f" PARTITIONED BY ({', '.join(f'`{p}`' for p in spec.partition_by)})" if spec.partition_by else ""
     )
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({column_ddl(schema, types)}) "
-        f"USING {spec.format}{partitioned} LOCATION {_literal(spec.path)}"
+        f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({column_ddl(schema, types)}) "
+        f"USING {spec.format}{partitioned} LOCATION {literal(spec.path)}"
     )
 
 
 def add_partition(spark: SparkSession, name: str, values: Mapping[str, str], location: str | None = None) -> None:
     """Register one partition; registering it again is a no-op."""
-    spec = ", ".join(f"`{k}` = {_literal(v)}" for k, v in values.items())
-    loc = f" LOCATION {_literal(location)}" if location else ""
-    spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS PARTITION ({spec}){loc}")
+    spec = ", ".join(f"`{k}` = {literal(v)}" for k, v in values.items())
+    loc = f" LOCATION {literal(location)}" if location else ""
+    spark.sql(f"ALTER TABLE {quoted(name)} ADD IF NOT EXISTS PARTITION ({spec}){loc}")
 
 
 def repair_partitions(spark: SparkSession, name: str) -> None:
     """Register every partition directory present and drop those that are gone."""
-    spark.sql(f"MSCK REPAIR TABLE {_quote(name)} SYNC PARTITIONS")
+    spark.sql(f"MSCK REPAIR TABLE {quoted(name)} SYNC PARTITIONS")
 
 
 def registered_partitions(spark: SparkSession, name: str) -> list[str]:
-    return [r[0] for r in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()]
+    return [r[0] for r in spark.sql(f"SHOW PARTITIONS {quoted(name)}").collect()]
 
 
 def select_all(spark: SparkSession, name: str) -> DataFrame:

@@ -10,7 +10,8 @@ and is logged with ``data_change: false``.
 A table written by a streaming file sink keeps its list of committed files
 in ``_spark_metadata``; rewriting its files in place would make readers of
 that log lose rows, and streams tailing it would see every row again.  Such
-tables are compacted into a separate destination only.
+tables are compacted into a separate destination only, which a view can serve
+together with later appends.
 
 Manifests list, per partition, the data files an external SQL engine should
 read, one path per line under ``<table>/_symlink_format_manifest/``.
@@ -23,13 +24,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark import fs
+from tidemark import catalog, fs
 from tidemark.operators import swap
 from tidemark.operators.commit_log import url_decode
-from tidemark.schemas import TableSpec
+from tidemark.schemas import INGEST_HOUR, TableSpec
 from tidemark.sources.tables import conform, scan
 
 MANIFEST_DIR = "_symlink_format_manifest"
+GIB = 1 << 30
 
 
 def is_stream_written(spark: SparkSession, path: str) -> bool:
@@ -179,6 +181,46 @@ def compact_into(
     return TableSpec(dest, spec.schema, spec.partition_by, spec.format)
 
 
+def serve_compacted(spark: SparkSession, spec: TableSpec, view: str, dest: str, *, target_bytes: int = GIB) -> None:
+    """Let ``view`` read an append-only table from a compacted copy at ``dest``, and later appends from the table.
+
+    The table itself stays as it is, so streams that write or tail it see no
+    change.  Readers of the view switch from the old copy to the new one at
+    once.  Batches are appended one after another, so what is appended later has
+    files newer than those copied; Spark skips the others by their time.
+    Partitions that batch jobs add to a table without a stream's log show once
+    registered for ``<view>_appended``.  Spark remembers a table's files: a session
+    that has read the view before sees later ones after ``REFRESH TABLE <view>_appended``.
+    """
+    rows = scan(spark, spec)  # one listing of the files for the copy and its newest time
+    written = F.unix_micros("_metadata.file_modification_time")
+    newest = rows.agg(F.max(written)).first()[0]
+    sizes = files_by_size(spark, spec, target_bytes)
+    _write_compacted(rows, spec, dest, 0, sizes=sizes)
+    copy, appended = f"{view}_{uuid.uuid4().hex[:12]}", f"{view}_appended"
+    catalog.register_external_table(spark, copy, TableSpec(dest, spec.schema, spec.partition_by, spec.format))
+    catalog.repair_partitions(spark, copy)
+    catalog.register_external_table(spark, appended, spec)
+    if not is_stream_written(spark, spec.path):
+        catalog.repair_partitions(spark, appended)
+    later = "true"
+    if newest is not None:
+        # Files of that very instant: the copied ones are told apart by name.
+        copied = rows.where(written == newest).select("_metadata.file_path").distinct().collect()
+        names = ", ".join(catalog.literal(r.file_path) for r in copied)
+        time = "_metadata.file_modification_time"
+        later = f"{time} >= timestamp_micros({newest}) AND _metadata.file_path NOT IN ({names})"
+    columns = ", ".join(f"`{c}`" for c in spec.columns)
+    # For a stream's table SQL infers the partition columns' types and reads hour 03 as 3.
+    as_text = {c: f"CAST(`{c}` AS STRING)" for c in spec.partition_by}
+    as_text |= {c: f"lpad({as_text[c]}, 2, '0')" for c in INGEST_HOUR if c in as_text}
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {catalog.quoted(view)} AS SELECT {columns} FROM {catalog.quoted(copy)} "
+        f"UNION ALL SELECT {', '.join(as_text.get(c, f'`{c}`') for c in spec.columns)} "
+        f"FROM {catalog.quoted(appended)} WHERE {later}"
+    )
+
+
 def files_per_partition(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """Distinct data files per partition, found from the files' own metadata."""
     df = scan(spark, spec)

@@ -1,12 +1,18 @@
-"""Compaction jobs over the raw order table."""
+"""Compaction jobs over the raw order table and over a whole lake."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark import jobs
 from tidemark.operators.maintenance import compact, compact_into
+from tidemark.plans.publish import prepare, run_upsert
 from tidemark.plans.streams import ingest_into
-from tidemark.schemas import TableSpec
+from tidemark.schemas import INGEST_HOUR, TableSpec
+from tidemark.session import new_run_id
 from tidemark.sources.tables import scan
 
 DEFAULT_PREDICATE = "year = '24' AND month = '03' AND day = '10'"
@@ -31,3 +37,21 @@ def compact_stream_table_copy(spark: SparkSession, folder: str) -> DataFrame:
     root, specs = ingest_into(spark, folder, ["order"], "compact_stream_table_copy")
     copy = compact_into(spark, specs["order"], f"{root}/compacted/raw/order")
     return scan(spark, copy)
+
+
+def maintain_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact all tables of a lake; rows and files of each partition as readers find them afterwards."""
+    root, _ = ingest_into(spark, folder, ["order", "member"], "maintain_lake")
+    run_upsert(spark, prepare(spark, folder, "maintain_lake", root))
+    served = jobs.maintain_job(spark, root, new_run_id("lake").replace("-", "_"))
+
+    def partitions(name: str, rows: DataFrame) -> DataFrame:
+        by = ("order_owner",) if name == "raw/member" else INGEST_HOUR
+        values = [F.col(c) if c in by else F.lit(None).cast("string").alias(c) for c in (*INGEST_HOUR, "order_owner")]
+        return (
+            rows.select(F.lit(name).alias("table_name"), *values, F.input_file_name().alias("__file"))
+            .groupBy("table_name", *INGEST_HOUR, "order_owner")
+            .agg(F.count("*").alias("row_count"), F.countDistinct("__file").alias("file_count"))
+        )
+
+    return reduce(DataFrame.unionByName, [partitions(*table) for table in served.items()])

@@ -1,6 +1,6 @@
 """Jobs that maintain and serve the current-state (processed) table.
 
-The hourly publish (E3) upserts new curated rows once, refreshes the
+The hourly publish upserts new curated rows once, refreshes the
 manifests of the touched partitions, syncs the catalog's partitions and
 serves the table through the catalog.  Each job here runs on its own copy of
 the exported current-state table, under a fresh folder.
@@ -45,9 +45,9 @@ class StateRun:
         return f"{self.root}/checkpoints/{name}"
 
 
-def prepare(spark: SparkSession, folder: str, name: str) -> StateRun:
-    """Copy the current-state table and write the curated rows for one run."""
-    root = new_run_dir(spark, name)
+def prepare(spark: SparkSession, folder: str, name: str, root: str | None = None) -> StateRun:
+    """Copy the current-state table and write the curated rows for one run, under ``root`` if given."""
+    root = root or new_run_dir(spark, name)
     run = StateRun(root, state_table(f"{root}/processed"), state_table(f"{root}/curated"))
     write(inputs.order_state(spark, folder), run.target, mode="errorifexists")
     write(inputs.curated(spark, folder), run.curated, mode="errorifexists")

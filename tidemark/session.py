@@ -26,9 +26,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def new_run_id(name: str) -> str:
+    return f"{name}-{uuid.uuid4().hex[:12]}"
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job; nothing else writes there."""
-    return f"{shared_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_root(spark)}/tidemark/{new_run_id(name)}"
 
 
 def table_path(folder: str, name: str) -> str:
