@@ -136,11 +136,10 @@ def upsert_into_table(
     src = conform(batch, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         batch_keys = src.select(key).where(F.col(key).isNotNull())
-        matched = scan(spark, spec).select(key, *parts).join(batch_keys, key, "left_semi").select(*parts)
         return rewrite_partitions(
             spark,
             spec,
-            matched.union(src.select(*parts)),
+            lambda table: _partitions_of(table, batch_keys, parts).union(src.select(*parts)),
             lambda old: merge_rows(old, src, key, only_if_newer=only_if_newer, ts=ts),
             applied_id=applied_id,
             operation="merge",
@@ -151,16 +150,21 @@ def upsert_into_table(
         src.unpersist()
 
 
+def _partitions_of(table: DataFrame, keys: DataFrame, parts: list[str]) -> DataFrame:
+    """Partition values of the rows whose key is in ``keys``; reads no other columns."""
+    (key,) = keys.columns
+    return table.select(key, *parts).join(keys, key, "left_semi").select(*parts)
+
+
 def delete_from_table(
     spark: SparkSession, spec: TableSpec, keys: DataFrame, *, applied_id: str, refresh_manifests: bool = False
 ) -> SwapReport:
     """Delete all rows whose key is in ``keys`` (one column); NULL keys match nothing."""
     (key,) = keys.columns
-    held = scan(spark, spec).select(key, *spec.partition_by).join(keys, key, "left_semi")
     return rewrite_partitions(
         spark,
         spec,
-        held.select(*spec.partition_by),
+        lambda table: _partitions_of(table, keys, list(spec.partition_by)),
         lambda old: old.join(keys, key, "left_anti"),
         applied_id=applied_id,
         operation="delete",
@@ -183,7 +187,7 @@ def correct_table(
     return rewrite_partitions(
         spark,
         spec,
-        corrections.select(*spec.partition_by),
+        lambda _: corrections.select(*spec.partition_by),
         corrected,
         applied_id=applied_id,
         operation="correct",
@@ -194,7 +198,7 @@ def correct_table(
 def rewrite_partitions(
     spark: SparkSession,
     spec: TableSpec,
-    touched: DataFrame,
+    touched: Callable[[DataFrame], DataFrame],
     change: Callable[[DataFrame], DataFrame],
     *,
     applied_id: str,
@@ -202,7 +206,9 @@ def rewrite_partitions(
     interrupt_after: int | None = None,
     refresh_manifests: bool = False,
 ) -> SwapReport:
-    """Replace the rows of the ``touched`` partitions by ``change`` of them, once per ``applied_id``.
+    """Replace the rows of some partitions by ``change`` of them, once per ``applied_id``.
+
+    ``touched`` takes the table and gives the partition values of those to rewrite.
 
     An operation already applied is skipped, so a replay never inserts a row
     without a key twice, but its manifests are refreshed again.  Only the list
@@ -222,12 +228,12 @@ def rewrite_partitions(
             staging = swap.staging_path(root, applied_id)
             if fs.exists(spark, staging):
                 fs.delete(spark, staging)  # an unfinished staging write of this same operation
-            affected = [tuple(r) for r in touched.distinct().collect()]
+            table = scan(spark, spec)
+            affected = [tuple(r) for r in touched(table).distinct().collect()]
             if not affected:
                 swap.mark_applied(spark, root, applied_id, record)
                 return SwapReport(applied_id, False)
-            old = scan(spark, spec).where(swap.partition_in(parts, affected))
-            write(change(old), spec, mode="overwrite", path=staging)
+            write(change(table.where(swap.partition_in(parts, affected))), spec, mode="overwrite", path=staging)
             swap.write_plan(spark, root, applied_id, parts, affected)
         report = swap.swap(spark, root, applied_id, record=record, interrupt_after=interrupt_after)
     if refresh_manifests:
