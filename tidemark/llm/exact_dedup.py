@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import rows_with_ids
+from tidemark.llm.rows import any_row
 from tidemark.llm.text import ascii_lower, whole_text
 
 
@@ -41,5 +41,8 @@ def exact_copies(documents: DataFrame, id_column: str = "doc_id", text_column: s
 
 
 def drop_exact_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    return rows_with_ids(documents, exact_copies(documents, id_column, text_column).where("kept"), id_column)
+    """One document of each group, with all its columns, also if the surviving id is repeated."""
+    row, order = any_row(documents)
+    digest = F.sha2(ascii_lower(whole_text(text_column)), 256)
+    kept = documents.groupBy(digest.alias("_digest")).agg(F.max_by(row, F.struct(id_column, order)).alias("_row"))
+    return kept.select("_row.*")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.ranking import buckets_for, running_total, shuffled
-from tidemark.llm.rows import unused_name
+from tidemark.llm.rows import any_row
 from tidemark.llm.text import whole_text, word_count
 
 SEED = 20
@@ -129,18 +129,29 @@ def mix_sources(
     )
 
 
-def mixed_documents(documents: DataFrame, mix: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def mixed_documents(
+    documents: DataFrame, mix: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source"
+) -> DataFrame:
     """The documents as often as the mix takes them, with all their columns.
 
     A document taken in part is used whole, so each source exceeds its share by
-    less than one document.
+    less than one document.  Documents with the same id, source and size share
+    the uses that the mix has for them.
     """
-    used, times = unused_name(documents, "_used"), unused_name(documents, "_uses")
-    uses = mix.where("taken > 0").select(
-        F.col(id_column).alias(used), F.ceil(F.col("taken") / F.col("size")).cast("int").alias(times)
+    row, order = any_row(documents)
+    size = word_count(whole_text(text_column)).cast("long")
+    rows = documents.select(F.struct(id_column, source_column, size.alias("size")).alias("_key"), row.alias("_row"), order.alias("_order"))
+    uses = (
+        mix.where("size > 0")
+        .groupBy(F.struct(id_column, source_column, F.col("size").cast("long").alias("size")).alias("_key"))
+        .agg(F.sum(F.ceil(F.col("taken") / F.col("size"))).alias("_uses"), F.count("*").alias("_rows"))
+        .where("_uses > 0")
     )
+    place = F.row_number().over(Window.partitionBy("_key").orderBy("_order"))
     return (
-        documents.join(uses, F.col(id_column).eqNullSafe(F.col(used)))
-        .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times))))
-        .select(*documents.columns)
+        rows.join(uses, "_key")
+        .withColumn("_place", place)
+        .withColumn("_times", F.expr("int(_uses div _rows + if(_place <= _uses % _rows, 1, 0))"))
+        .select("_row", F.explode(F.expr("array_repeat(0, _times)")))
+        .select("_row.*")
     )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components, lowest_linked
-from tidemark.llm.rows import rows_with_ids
+from tidemark.llm.rows import any_row
 from tidemark.llm.words import LOWERED, Texts, mix, slices
 
 #: Signature registers, in bands of ROWS: a pair at similarity 0.75 shares no band with probability 5e-6.
@@ -236,5 +236,17 @@ def near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One document of each component, with all its columns."""
-    return rows_with_ids(documents, near_duplicates(documents, id_column, text_column).where("kept"), id_column)
+    """One document of each component, with all its columns.
+
+    Rows are told apart by id and text: of a repeated row one stays, and texts
+    that share an id without being similar all stay.
+    """
+    row, order = any_row(documents)
+    text = F.col(text_column).cast("string")
+    # NULL ids come last, so that they stay only in components without other ids.
+    named = F.struct(F.col(id_column).isNull().alias("none"), F.col(id_column).alias("id"), F.xxhash64(text).alias("text"))
+    keyed = documents.select(named.alias("_key"), text.alias("_text"))
+    keys = near_duplicates(keyed, "_key", "_text").where("kept").select("_key").distinct()
+    rows = documents.select(named.alias("_key"), row.alias("_row"), order.alias("_order"))
+    kept = rows.join(keys, "_key", "left_semi").groupBy("_key").agg(F.max_by("_row", "_order").alias("_row"))
+    return kept.select("_row.*")
