@@ -8,6 +8,7 @@ ranks of each length go where.  Pieces then look up their place by rank.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import Counter
@@ -26,21 +27,22 @@ from tidemark.llm.ranking import buckets_for, running_total, shuffled
 
 #: How the vocabulary's byte-level BPE splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-RANKS = "byte_bpe_50k.tiktoken"
+RANKS, TOKENIZER = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 
 
 @lru_cache(maxsize=1)
 def encoder(folder: str | None) -> tiktoken.Encoding:
-    """The byte-level BPE whose ranks are in ``folder``, TOKENIZER_DIR if None."""
-    lines = Path(folder or os.environ["TOKENIZER_DIR"], RANKS).read_bytes().splitlines()
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    """The byte-level BPE whose ranks and added tokens are in ``folder``, TOKENIZER_DIR if None."""
+    path = Path(folder or os.environ["TOKENIZER_DIR"])
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, (path / RANKS).read_bytes().splitlines())}
+    added = {token["content"]: token["id"] for token in json.loads((path / TOKENIZER).read_bytes())["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def _pieces(
     batches: Iterator[pa.RecordBatch], folder: str | None, most: int, end: int, with_ids: bool
 ) -> Iterator[pa.RecordBatch]:
-    encode = encoder(folder).encode_ordinary
+    encode = partial(encoder(folder).encode, allowed_special="all")
     for batch in batches:
         rows: list[tuple] = []
         for row, text in enumerate(batch.column(1)):
@@ -150,8 +152,8 @@ def pack_documents(
 ) -> DataFrame:
     """For each piece of a document: its id, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``.
 
-    A document is its token ids and then ``end``; NULL and empty texts are
-    ``end`` alone.  Documents over ``most`` tokens are cut into pieces of that
+    A document is its token ids and then ``end``; the vocabulary's added tokens
+    count as such where a text has them.  NULL and empty texts are ``end`` alone.  Documents over ``most`` tokens are cut into pieces of that
     length, the first of which may be shorter.  Sequences have no gaps, and
     hold at most ``most`` tokens.  ``with_ids`` adds each piece's ``ids``.  The
     lookup table of places is broadcast; its size is bounded by ``most``.  A
