@@ -40,6 +40,12 @@ def _varied(found: re.Match) -> bool:
     return -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values()) > 3
 
 
+#: From the BEGIN line to the END line; without one, header lines and then key characters. Line breaks may be escaped.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?>[^-]|-(?!----))*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:(?:\s|\\+[nr])++[A-Za-z-]+:[^\r\n\\]*)*+(?:[A-Za-z0-9+/=\s]|\\+[nr])++)"
+)
 #: The first three are plain forms, kept at any content; the others are the formats of well-known issuers.
 RULES = (
     Rule(
@@ -49,13 +55,13 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]+", lambda found: len(found[0]) >= 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{60,}|glpat-[A-Za-z0-9_-]{20,})", _varied),
     Rule("chat", r"\bxox[abeoprs]-[A-Za-z0-9-]{20,}", _varied),
     Rule("payment", r"\b[rs]k_(?:live|test)_[A-Za-z0-9]{20,}", _varied),
     Rule("cloud", r"\bAIza[A-Za-z0-9_-]{35}", _varied),
     Rule("signed_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,}"),
-    Rule("url_login", r"://[^\s/:@]{1,64}:([^\s/:@]{6,64})@", group=1),
+    Rule("url_login", r"://[^\s/:@]+:([^\s/:@]{6,})@", group=1),
 )
 
 #: A query is a list of alternatives; each is a set of trigrams that a match must have. No alternative has none.
