@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, html_text, mixing, near_dedup, packing, personal_data, repetition, secret_scan, sharding
+from tidemark.llm import byte_pairs, exact_dedup, html_text, mixing, near_dedup, packing, personal_data, repetition, secret_scan, sharding
 from tidemark.session import table_path
 
 
@@ -95,3 +95,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page, without menus, adverts and the like."""
     pages = spark.read.parquet(table_path(folder, "pages")).select("page_id", "url", "html")
     return html_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of the documents' ids, and of the bytes that these decode to."""
+    encoded = byte_pairs.encode_texts(_documents(spark, folder).select("doc_id", "text")).drop("text")
+    return byte_pairs.decode_ids(encoded).select(
+        "doc_id",
+        F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
