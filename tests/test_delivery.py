@@ -14,6 +14,7 @@ from tidemark.operators.manifest_files import write_manifest_files
 from tidemark.operators.merge import upsert_into_table
 from tidemark.schemas import raw_order_table, state_table
 from tidemark.sources.tables import scan, stream, write
+from tidemark.sources.versions import files
 from tidemark.sources.topics import message_stream
 from tidemark.streaming.ingest import start_ingest
 from tidemark.streaming.runner import await_all
@@ -91,8 +92,10 @@ def test_formats_with_their_own_log_are_refused(spark, scratch):
 def test_target_size_decides_the_number_of_files(spark, scratch):
     spec = state_table(f"{scratch}/t")
     write(spark.createDataFrame([_state(i, i * 7919 % 100_003) for i in range(20_000)], STATE), spec)
-    compact(spark, spec, target_bytes=4000)
-    assert scan(spark, spec).select("_metadata.file_path").distinct().count() > 10
+    before = files(spark, spec).agg(F.sum("file_size")).first()[0]
+    compact(spark, spec, target_bytes=before // 20)
+    sizes = [r.file_size for r in files(spark, spec).collect()]
+    assert 20 <= len(sizes) <= 22 and max(sizes) <= 1.5 * before / 20
 
 
 BROKEN = ['{"order_id": 1} tail', '{"order_id": 1}{"order_id": 2}', '{"order_id": 1}, {"order_id": 2}', "{'order_id': 1}", "", "null", "[1]", '{"order_id": 1']

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark import catalog, fs
-from tidemark.operators.maintenance import compact, compact_into, manifest_scan, write_manifests
+from tidemark.operators.maintenance import compact, compact_into, files_per_partition, manifest_scan, write_manifests
 from tidemark.schemas import RAW_ORDER, raw_order_table
 from tidemark.sources.tables import scan
 
@@ -24,7 +24,7 @@ def _fragmented(spark, spec, files=40):
 
 
 def _files(spark, spec, year):
-    return fs.count_data_files(spark, f"{spec.path}/year={year}/month=03/day=15/hour=05")
+    return files_per_partition(spark, spec).where(F.col("year") == year).first().files
 
 
 def test_compact_where_rewrites_only_matching_partitions(spark, scratch):

@@ -8,12 +8,15 @@ directories are gone.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidemark import fs
 from tidemark.schemas import TableSpec
+from tidemark.sources import versions
 
 
 def quoted(name: str) -> str:
@@ -44,6 +47,7 @@ def register_external_table(
     *,
     columns: list[str] | None = None,
     types: Mapping[str, str] | None = None,
+    partition_order: tuple[str, ...] | None = None,
 ) -> None:
     """Declare a partitioned table over existing files, if absent.
 
@@ -54,6 +58,8 @@ def register_external_table(
     keep = [f for f in spec.schema.fields if columns is None or f.name in columns or f.name in spec.partition_by]
     data = [f for f in keep if f.name not in spec.partition_by]
     parts = [f for f in keep if f.name in spec.partition_by]
+    if partition_order:
+        parts.sort(key=lambda f: partition_order.index(f.name))
     schema = T.StructType(data + parts)
     partitioned = (
         f" PARTITIONED BY ({', '.join(f'`{p}`' for p in spec.partition_by)})" if spec.partition_by else ""
@@ -76,6 +82,62 @@ def repair_partitions(spark: SparkSession, name: str) -> None:
     spark.sql(f"MSCK REPAIR TABLE {quoted(name)} SYNC PARTITIONS")
 
 
+def landed_since(micros: int, names: list[str]) -> str:
+    """SQL: the row's file is newer than a time, or of that very time and none of ``names``."""
+    time = "_metadata.file_modification_time"
+    known = ", ".join(map(literal, names))
+    return f"{time} >= timestamp_micros({micros}) AND _metadata.file_path NOT IN ({known})"
+
+
+#: Partitions registered by one statement.
+AT_ONCE = 500
+
+
+def serve(
+    spark: SparkSession,
+    view: str,
+    spec: TableSpec,
+    also: str | None = None,
+    *,
+    columns: Mapping[str, str] | None = None,
+    partitions: list[tuple] | None = None,
+) -> None:
+    """Let ``view`` read the table's current version, and what the query ``also`` gives.
+
+    Fresh external tables get the current partitions, then the view is replaced:
+    readers see the old version or the new one, whole.  ``columns`` names the
+    columns shown, each with its SQL expression; ``partitions`` limits what is
+    registered.  The tables behind earlier versions can be dropped when unused.
+    """
+    version = versions.latest(spark, spec.path)
+    shown = ", ".join(f"{sql} AS `{name}`" for name, sql in (columns or {c: f"`{c}`" for c in spec.columns}).items())
+    name = f"{view}_{version.number if version else 0}_{uuid.uuid4().hex[:8]}"
+    register_external_table(spark, f"{name}_plain", spec)
+    if partitions is None:
+        repair_partitions(spark, f"{name}_plain")
+    queries = [f"SELECT {shown} FROM {quoted(f'{name}_plain')}"]
+    keys = (versions.FOLDER, *spec.partition_by)
+    held = [(folder, *values) for folder, found in (version.folders if version else {}).items() for values in found]
+    if partitions is not None:
+        held = [h for h in held if h[1:] in partitions]
+        for values in partitions:
+            place = versions.partition_dir(spark, spec.partition_by, values)
+            if fs.exists(spark, f"{spec.path}/{place}"):
+                add_partition(spark, f"{name}_plain", dict(zip(spec.partition_by, values, strict=True)))
+    if held:
+        schema = T.StructType([*spec.schema.fields, T.StructField(versions.FOLDER, T.StringType())])
+        rewritten = TableSpec(versions.data_path(spec.path), schema, keys, spec.format)
+        register_external_table(spark, f"{name}_rewritten", rewritten, partition_order=keys)
+        for low in range(0, len(held), AT_ONCE):
+            specs = " ".join(
+                f"PARTITION ({', '.join(f'`{k}` = {literal(v) if v is not None else "null"}' for k, v in zip(keys, values, strict=True))})"
+                for values in held[low : low + AT_ONCE]
+            )
+            spark.sql(f"ALTER TABLE {quoted(f'{name}_rewritten')} ADD IF NOT EXISTS {specs}")
+        queries.append(f"SELECT {shown} FROM {quoted(f'{name}_rewritten')}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(view)} AS {' UNION ALL '.join(queries + ([also] if also else []))}")
+
+
 def registered_partitions(spark: SparkSession, name: str) -> list[str]:
     return [r[0] for r in spark.sql(f"SHOW PARTITIONS {quoted(name)}").collect()]
 

@@ -78,9 +78,7 @@ def count_data_files(spark: SparkSession, path: str) -> int:
 class Handle:
     """One FileSystem client for many metadata calls under a root.
 
-    Creating the client once and relying on the return values of ``delete``
-    and ``rename`` keeps each call a single round trip to the JVM; the client
-    is safe to use from several driver threads.
+    The client is safe to use from several driver threads.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -91,19 +89,13 @@ class Handle:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._path(path)))
 
-    def delete(self, path: str) -> bool:
-        return bool(self._fs.delete(self._path(path), True))
-
-    def replace_with(self, src: str, dst: str) -> bool:
-        """Delete ``dst`` if present and move ``src`` there; False if ``src`` is gone."""
+    def move(self, src: str, dst: str) -> None:
+        """Move ``src`` to the new path ``dst``, unless ``src`` is gone."""
         s, d = self._path(src), self._path(dst)
-        if not self._fs.exists(s):
-            return False
-        self._fs.delete(d, True)
-        self._fs.mkdirs(d.getParent())
-        if not self._fs.rename(s, d):
-            raise OSError(f"could not move {src} to {dst}")
-        return True
+        if self._fs.exists(s):
+            self._fs.mkdirs(d.getParent())
+            if not self._fs.rename(s, d):
+                raise OSError(f"could not move {src} to {dst}")
 
 
 def set_mtime(spark: SparkSession, path: str, millis: int) -> None:

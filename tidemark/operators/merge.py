@@ -15,9 +15,8 @@ target row (or a target row without a time).
 
 On disk (:func:`upsert_into_table`) only the *affected* partitions are
 rewritten: those that receive batch rows and those holding a matched key.
-The rewrite is staged, recorded in a plan and then swapped in partition by
-partition; a per-batch marker makes replays no-ops and lets an interrupted
-swap resume without recomputing from a half-updated table.
+All of them change in one step (:mod:`tidemark.sources.versions`), which also
+records the batch, so a replay changes nothing.
 """
 
 from __future__ import annotations
@@ -28,12 +27,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark import fs
-from tidemark.operators import swap
-from tidemark.operators.maintenance import write_manifests
-from tidemark.operators.swap import SwapReport
+from tidemark.operators.maintenance import check_no_log, write_manifests
 from tidemark.schemas import TableSpec
+from tidemark.sources import versions
 from tidemark.sources.tables import conform, scan, write
+from tidemark.sources.versions import Report
 
 
 def merge_rows(
@@ -125,12 +123,11 @@ def upsert_into_table(
     ts: str = "timestamp",
     interrupt_after: int | None = None,
     refresh_manifests: bool = False,
-) -> SwapReport:
+) -> Report:
     """Merge an already deduplicated ``batch`` into the table at ``spec.path``.
 
     ``applied_id`` names the batch (for a stream: query id and batch id).
-    ``interrupt_after`` raises after that many partition swaps, for recovery
-    drills.  See :func:`rewrite_partitions` for replays and manifests.
+    ``interrupt_after`` raises after that many steps, for recovery drills.  See :func:`rewrite_partitions` for replays and manifests.
     """
     parts = list(spec.partition_by)
     src = conform(batch, spec).persist(StorageLevel.MEMORY_AND_DISK)
@@ -158,7 +155,7 @@ def _partitions_of(table: DataFrame, keys: DataFrame, parts: list[str]) -> DataF
 
 def delete_from_table(
     spark: SparkSession, spec: TableSpec, keys: DataFrame, *, applied_id: str, refresh_manifests: bool = False
-) -> SwapReport:
+) -> Report:
     """Delete all rows whose key is in ``keys`` (one column); NULL keys match nothing."""
     (key,) = keys.columns
     return rewrite_partitions(
@@ -174,7 +171,7 @@ def delete_from_table(
 
 def correct_table(
     spark: SparkSession, spec: TableSpec, corrections: DataFrame, *, applied_id: str, refresh_manifests: bool = False
-) -> SwapReport:
+) -> Report:
     """Add and remove whole rows; ``corrections`` has an ``action`` and the table's columns.
 
     Each ``remove`` takes away one equal row, however many there are.
@@ -205,7 +202,7 @@ def rewrite_partitions(
     operation: str,
     interrupt_after: int | None = None,
     refresh_manifests: bool = False,
-) -> SwapReport:
+) -> Report:
     """Replace the rows of some partitions by ``change`` of them, once per ``applied_id``.
 
     ``touched`` takes the table and gives the partition values of those to rewrite.
@@ -217,25 +214,22 @@ def rewrite_partitions(
     """
     if not spec.partition_by:
         raise ValueError("whole partitions are rewritten; the table must be partitioned")
-    swap.check_no_log(spec.format)
-    parts = list(spec.partition_by)
-    root = spec.path
-    if swap.is_applied(spark, root, applied_id):
-        report = swap.applied_report(spark, root, applied_id)
+    check_no_log(spec.format)
+    report = versions.applied(spark, spec.path, applied_id)
+    if report is None:
+        versions.settle(spark, spec)
+        table = scan(spark, spec)
+        affected = [tuple(r) for r in touched(table).distinct().collect()]
+
+        def write_rows(path: str) -> None:
+            write(change(table.where(versions.partition_in(spec.partition_by, affected))), spec, mode="errorifexists", path=path)
+
+        note = {"operation": operation, "data_change": True}
+        report = versions.replace_partitions(
+            spark, spec, applied_id, affected, write_rows, note=note, interrupt_after=interrupt_after
+        )
     else:
-        record = {"operation": operation, "data_change": True}
-        if not swap.has_plan(spark, root, applied_id):
-            staging = swap.staging_path(root, applied_id)
-            if fs.exists(spark, staging):
-                fs.delete(spark, staging)  # an unfinished staging write of this same operation
-            table = scan(spark, spec)
-            affected = [tuple(r) for r in touched(table).distinct().collect()]
-            if not affected:
-                swap.mark_applied(spark, root, applied_id, record)
-                return SwapReport(applied_id, False)
-            write(change(table.where(swap.partition_in(parts, affected))), spec, mode="overwrite", path=staging)
-            swap.write_plan(spark, root, applied_id, parts, affected)
-        report = swap.swap(spark, root, applied_id, record=record, interrupt_after=interrupt_after)
+        versions.settle(spark, spec)
     if refresh_manifests:
         write_manifests(spark, spec, partitions=report.replaced, removed=report.removed)
     return report

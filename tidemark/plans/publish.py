@@ -124,13 +124,13 @@ def merge_affected_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return partition_changes(inputs.order_state(spark, folder), scan(spark, run.target), list(INGEST_HOUR))
 
 
-def upsert_restart_after_failure(spark: SparkSession, folder: str, fail_after_swaps: int = 1) -> DataFrame:
-    """The run-once upsert interrupted during its swap, then rerun from its checkpoint."""
+def upsert_restart_after_failure(spark: SparkSession, folder: str, steps: int = 1) -> DataFrame:
+    """The run-once upsert interrupted after some steps, then rerun from its checkpoint."""
     run = prepare(spark, folder, "upsert_restart_after_failure")
     try:
-        run_upsert(spark, run, interrupt_after=fail_after_swaps)
+        run_upsert(spark, run, interrupt_after=steps)
     except Exception as exc:
-        if "interrupted after" not in str(exc):
+        if "interrupted" not in str(exc):
             raise
     run_upsert(spark, run)
     return scan(spark, run.target)
@@ -195,8 +195,7 @@ def published(spark: SparkSession, folder: str, name: str, *, register: bool = T
     table = f"{SERVING_NAMESPACE}.processed_{uuid.uuid4().hex[:12]}"
     if register:
         catalog.create_namespace(spark, SERVING_NAMESPACE, f"{run.root}/catalog")
-        catalog.register_external_table(spark, table, run.target)
-        catalog.repair_partitions(spark, table)
+        catalog.serve(spark, table, run.target)
     return run, table
 
 
@@ -231,20 +230,9 @@ def serving_narrow_table(spark: SparkSession, folder: str) -> DataFrame:
     run, _ = published(spark, folder, "serving_narrow_table", register=False)
     table = f"{SERVING_NAMESPACE}.processed_narrow_{uuid.uuid4().hex[:12]}"
     catalog.create_namespace(spark, SERVING_NAMESPACE, f"{run.root}/catalog")
-    catalog.register_external_table(
-        spark,
-        table,
-        run.target,
-        columns=["order_id", "order_owner", "order_value", "timestamp"],
-        types={"order_owner": "varchar(20)"},
-    )
-    catalog.repair_partitions(spark, table)
-    # A table's VARCHAR length limits writes only; the view cuts what readers get.
-    spark.sql(
-        f"CREATE VIEW {table}_served AS SELECT order_id, left(order_owner, 20) AS order_owner, "
-        f"order_value, timestamp, {', '.join(INGEST_HOUR)} FROM {table}"
-    )
-    return catalog.select_all(spark, f"{table}_served")
+    narrow = {c: f"`{c}`" for c in ("order_id", "order_owner", "order_value", "timestamp", *INGEST_HOUR)}
+    catalog.serve(spark, table, run.target, columns=narrow | {"order_owner": "CAST(left(order_owner, 20) AS VARCHAR(20))"})
+    return catalog.select_all(spark, table)
 
 
 def view_all_processed(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,11 +242,10 @@ def view_all_processed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def add_one_partition(spark: SparkSession, folder: str) -> DataFrame:
-    """Register only the partition holding the most rows (twice, harmlessly) and read it."""
+    """Register only the partition holding the most rows and read it."""
     run = upserted(spark, folder, "add_one_partition")
     table = f"{SERVING_NAMESPACE}.processed_{uuid.uuid4().hex[:12]}"
     catalog.create_namespace(spark, SERVING_NAMESPACE, f"{run.root}/catalog")
-    catalog.register_external_table(spark, table, run.target)
     biggest = (
         scan(spark, run.target)
         .groupBy(*INGEST_HOUR)
@@ -266,10 +253,8 @@ def add_one_partition(spark: SparkSession, folder: str) -> DataFrame:
         .orderBy(F.col("count").desc(), *[F.col(c).asc() for c in INGEST_HOUR])
         .first()
     )
-    if biggest is not None:
-        values = {c: biggest[c] for c in INGEST_HOUR}
-        catalog.add_partition(spark, table, values)
-        catalog.add_partition(spark, table, values)
+    chosen = [tuple(biggest[c] for c in INGEST_HOUR)] if biggest else []
+    catalog.serve(spark, table, run.target, partitions=chosen)
     return catalog.select_all(spark, table)
 
 

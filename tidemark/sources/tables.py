@@ -6,17 +6,20 @@ such as ``"03"`` into integers.  Columns come back in the spec's order.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import fs
 from tidemark.schemas import TableSpec
+from tidemark.sources.versions import current_parts
 
 
 def scan(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    """Current contents of a table (S3); partition filters prune directories."""
-    df = spark.read.schema(spec.schema).format(spec.format).load(spec.path)
-    return df.select(*spec.columns)
+    """Current contents of a table; partition filters prune directories."""
+    parts = [rows.select(*spec.columns) for rows in current_parts(spark, spec)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def stream(spark: SparkSession, spec: TableSpec, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,9 +30,9 @@ def stream(spark: SparkSession, spec: TableSpec, max_files_per_trigger: int | No
     return reader.load(spec.path).select(*spec.columns)
 
 
-def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Select and cast ``df``'s columns by name into the spec's schema."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+def conform(df: DataFrame, spec: TableSpec, *further: str) -> DataFrame:
+    """Select and cast ``df``'s columns by name into the spec's schema; ``further`` columns stay as they are."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields], *further)
 
 
 def write(df: DataFrame, spec: TableSpec, mode: str = "append", path: str | None = None) -> None:
