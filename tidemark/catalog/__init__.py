@@ -17,16 +17,13 @@ from pyspark.sql import types as T
 from tidemark import fs
 from tidemark.schemas import TableSpec
 from tidemark.sources import versions
+from tidemark.sources.versions import literal
 
 
 def quoted(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def literal(value: str) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
     """``CREATE DATABASE IF NOT EXISTS``."""
     loc = f" LOCATION {literal(location)}" if location else ""
@@ -120,8 +117,7 @@ def serve(
     held = [(folder, *values) for folder, found in (version.folders if version else {}).items() for values in found]
     if partitions is not None:
         held = [h for h in held if h[1:] in partitions]
-        for values in partitions:
-            place = versions.partition_dir(spark, spec.partition_by, values)
+        for values, place in versions.partition_dirs(spark, spec.partition_by, partitions).items():
             if fs.exists(spark, f"{spec.path}/{place}"):
                 add_partition(spark, f"{name}_plain", dict(zip(spec.partition_by, values, strict=True)))
     if held:

@@ -117,3 +117,25 @@ def write_amplification(versions: DataFrame, *, partition_by: Sequence[str], fil
         (F.col("partition_rows") / changed).alias("partition_factor"),
         (F.col("file_rows") / changed).alias("file_factor"),
     )
+
+
+def undo_corrections(
+    table: DataFrame, merged: DataFrame, faulty: Column, *, key: str, batch_by: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """Whole rows to ``remove`` from and ``add`` to the table after all merges, so that the ``faulty`` ones never were.
+
+    ``table`` is as before the first merge, ``merged`` all batches.  Only orders that
+    a faulty batch touched are worked out again.
+    """
+    bad = F.coalesce(faulty, F.lit(False))
+    touched = merged.where(bad).select(F.col(key).alias("__key")).distinct()
+    before, batches = (rows.join(touched, F.col(key).eqNullSafe(F.col("__key")), "left_semi") for rows in (table, merged))
+    order = {"key": key, "batch_by": batch_by, "order_by": order_by}
+
+    def left(rows: DataFrame) -> DataFrame:
+        return row_versions(before, rows, **order).where("ended IS NULL").select(*table.columns)
+
+    with_all, without = left(batches), left(batches.where(~bad))
+    parts = (("remove", with_all.exceptAll(without)), ("add", without.exceptAll(with_all)))
+    first, second = (rows.select(F.lit(action).alias("action"), "*") for action, rows in parts)
+    return first.unionByName(second)

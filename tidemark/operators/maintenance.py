@@ -304,8 +304,8 @@ def write_manifests(
 
 
 def _remove_manifests(spark: SparkSession, spec: TableSpec, root: str, removed: list[tuple]) -> None:
-    for values in removed:
-        levels = versions.partition_dir(spark, spec.partition_by, values).split("/")
+    for place in versions.partition_dirs(spark, spec.partition_by, removed).values():
+        levels = place.split("/")
         if fs.exists(spark, f"{root}/{'/'.join(levels)}"):
             fs.delete(spark, f"{root}/{'/'.join(levels)}")
         while levels := levels[:-1]:  # directories left empty

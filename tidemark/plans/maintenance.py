@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from tidemark import jobs
 from tidemark.operators.maintenance import compact, compact_into
 from tidemark.plans.publish import prepare, run_upsert
 from tidemark.plans.streams import ingest_into
-from tidemark.schemas import INGEST_HOUR, TableSpec
+from tidemark.schemas import INGEST_HOUR, STATE_COLUMNS, TableSpec
 from tidemark.session import new_run_id
 from tidemark.sources.tables import scan
+from tidemark.sources.versions import Interrupted
 
 DEFAULT_PREDICATE = "year = '24' AND month = '03' AND day = '10'"
 
@@ -55,3 +57,26 @@ def maintain_lake(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     return reduce(DataFrame.unionByName, [partitions(*table) for table in served.items()])
+
+
+#: A table and after how many steps on it a maintenance run stops.
+KILLS = (("raw/member", 1), ("processed", 3), ("processed", 1))
+
+
+def recover_killed_maintenance(spark: SparkSession, folder: str, kills: Sequence[tuple[str, int]] = KILLS) -> DataFrame:
+    """All rows that readers find after maintenance runs were stopped midway and the next hourly upsert ran.
+
+    A further maintenance run completes the compaction.
+    """
+    root, _ = ingest_into(spark, folder, ["order", "member"], "recover_killed_maintenance")
+    run = prepare(spark, folder, "recover_killed_maintenance", root)
+    namespace = new_run_id("lake").replace("-", "_")
+    for table, steps in kills:
+        try:
+            jobs.maintain_job(spark, root, namespace, interrupt={table: steps})
+        except Interrupted:
+            continue
+    run_upsert(spark, run)
+    tables = {name: rows.withColumn("table_name", F.lit(name)) for name, rows in jobs.read_lake(spark, root, namespace).items()}
+    everything = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables.values())
+    return everything.select("table_name", *STATE_COLUMNS)

@@ -54,14 +54,16 @@ def write(df: DataFrame, spec: TableSpec, mode: str = "append", path: str | None
     )
 
 
-#: Files that one micro-batch writes to a partition at most; a hot partition is written by as many tasks.
-STREAM_FILES = 4
+def clustered(df: DataFrame, spec: TableSpec, files: int | None = None) -> DataFrame:
+    """Rows of a stream dealt by partition, so that a micro-batch writes few files to each.
 
-
-def clustered(df: DataFrame, spec: TableSpec, files: int = STREAM_FILES) -> DataFrame:
-    """Rows of a stream dealt by partition, so that a micro-batch writes few files to each."""
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files))
-    return df.repartition(*[F.col(c) for c in spec.partition_by], salt)
+    Adaptive execution gives a busy partition as many tasks as its rows need, and
+    quiet ones share a task.  It doesn't work on streams with state; for those,
+    ``files`` says how many tasks write a partition.
+    """
+    if files is None:
+        return df.hint("rebalance", *spec.partition_by)
+    return df.repartition(*[F.col(c) for c in spec.partition_by], F.pmod(F.xxhash64(*df.columns), F.lit(files)))
 
 
 def holds_table(spark: SparkSession, path: str) -> bool:
