@@ -32,3 +32,19 @@ def test_odd_pages(spark):
     assert found.columns == ["page_id", "url", "text"]
     assert sorted((r.page_id, len(r.text)) for r in found.collect()) == [(1, 0), (2, 0), (2, 1), (3, 249_999)]
     assert extract_text(spark.createDataFrame([], "page_id long, html string")).collect() == []
+
+
+@pytest.mark.parametrize(
+    "before",
+    [
+        '<div><input list="t"><datalist id="t"><option value="a"><option value="b"></datalist></div>',
+        "<div><select><option>a<option>b</select></div>",
+        "<form><button>Search</form>",
+        "<div><object data='x'><div>no</div></div>",
+        "<nav><svg><title>menu</title></svg></nav>",
+    ],
+)
+def test_omitted_end_tags_hide_no_article(trees, before):
+    sentences = "The river rose in the night, and by noon the bridge was closed. " * 8
+    html = f"<body>{before}<article><h1>Flood</h1><p>{sentences}</p><p>About <math><mi>x</mi><mo>=</mo><mn>3</mn></math> metres.</p></article></body>"
+    assert main_texts([html], trees) == [f"Flood\n{sentences.strip()}\nAbout x=3 metres."]

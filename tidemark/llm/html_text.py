@@ -24,7 +24,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-HIDDEN = frozenset("button canvas head iframe math noscript object option script select style svg template textarea title".split())
+HIDDEN = frozenset("annotation button canvas datalist head iframe noscript object script select style svg template textarea title".split())
 #: A start tag ends an open element of these, if it is the innermost one.
 CLOSES = {"li": {"li", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "tr": {"td", "th", "p"}, "dd": {"dd", "dt", "p"}, "dt": {"dd", "dt", "p"}}
 TAGS = {"article": 1, "main": 1, "nav": 2, "menu": 2, "header": 3, "footer": 4, "aside": 5, "form": 6, "fieldset": 6, "p": 7, "blockquote": 7, "pre": 7}
@@ -48,6 +48,7 @@ class Page(HTMLParser):
         self.texts: list[tuple[int, list[str]]] = [(0, [])]
         self.link_chars: dict[int, int] = {}
         self.open, self.hidden, self.in_link = [0], "", False
+        self.unseen: list[str] = []  # block elements open inside the hidden one
         self.feed(html)
         self.close()
 
@@ -58,9 +59,11 @@ class Page(HTMLParser):
         if self.hidden == "head" and tag in BLOCKS:
             self.hidden = ""
         if self.hidden:
+            if tag in BLOCKS and tag not in CLOSES and tag not in ("p", "hr"):
+                self.unseen.append(tag)
             return
         if tag in HIDDEN:
-            self.hidden = tag
+            self.hidden, self.unseen = tag, []
         elif tag in BLOCKS:
             while len(self.open) > 1 and self.tags[self.open[-1]] in CLOSES.get(tag, {"p"}):
                 self.open.pop()
@@ -83,8 +86,18 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
-            self.hidden = "" if tag == self.hidden else self.hidden
-        elif tag == "a":
+            if tag in self.unseen:
+                while self.unseen.pop() != tag:
+                    pass
+                return
+            # The end of an element around it ends a hidden one whose own end tag is missing.
+            around = tag in BLOCKS and tag in (self.tags[i] for i in self.open[1:])
+            if tag != self.hidden and not around:
+                return
+            self.hidden = ""
+            if not around:
+                return
+        if tag == "a":
             self.in_link = False
         elif tag in BLOCKS:
             for depth in range(len(self.open) - 1, 0, -1):

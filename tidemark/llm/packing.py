@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidemark.llm.ranking import buckets_for, running_total, shuffled
 
@@ -39,14 +41,29 @@ def encoder(folder: str | None) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+#: The encoder above gives up on white space of nearly a million characters in a row.
+LONG_SPACE = re.compile(r"\s{250000}")
+
+
+@lru_cache(maxsize=1)
+def patient_encoder(folder: str | None) -> Tokenizer:
+    """The same vocabulary in a library that is slower and takes any text."""
+    return Tokenizer.from_file(str(Path(folder or os.environ["TOKENIZER_DIR"]) / TOKENIZER))
+
+
+def token_ids(text: str, folder: str | None) -> list[int]:
+    if len(text) >= 250_000 and LONG_SPACE.search(text):
+        return patient_encoder(folder).encode(text, add_special_tokens=False).ids
+    return encoder(folder).encode(text, allowed_special="all")
+
+
 def _pieces(
     batches: Iterator[pa.RecordBatch], folder: str | None, most: int, end: int, with_ids: bool
 ) -> Iterator[pa.RecordBatch]:
-    encode = partial(encoder(folder).encode, allowed_special="all")
     for batch in batches:
         rows: list[tuple] = []
         for row, text in enumerate(batch.column(1)):
-            ids = np.array([*encode(text.as_py() or ""), end], "<u4")
+            ids = np.array([*token_ids(text.as_py() or "", folder), end], "<u4")
             first = len(ids) % most or most
             starts = [0, *range(first, len(ids), most)]
             for piece, (low, high) in enumerate(zip(starts, [*starts[1:], len(ids)], strict=True)):

@@ -26,8 +26,14 @@ BASE = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# One pattern for each format, so that proposals can overlap where numbers stand side by side.
 WIDE = {
-    "number": r"(?<![0-9A-Za-z])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,33}+(?![0-9A-Za-z])",
+    "number": r"(?<![0-9A-Za-z])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+(?![0-9A-Za-z])",
+    "grouped": r"(?<![0-9A-Za-z])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9A-Za-z])",
+    "pair": r"(?<![0-9A-Za-z])[0-9]{4}\x20[0-9]{6}(?![0-9A-Za-z])",
+    "triple": r"(?<![0-9A-Za-z])[0-9]{3}\x20[0-9]{3}\x20[0-9]{3}(?![0-9A-Za-z])",
+    "social": r"(?<![0-9A-Za-z])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z])",
+    "long_card": r"(?<![0-9A-Za-z])[0-9]{4}(?:[\x20-]?[0-9]{4}){3}(?![0-9A-Za-z])",
     "mailbox": r"(?<![A-Za-z0-9._-])[A-Za-z0-9][A-Za-z0-9._-]{0,63}+\x20?(?:\(at\)|\[at\]|\x20at\x20)\x20?[A-Za-z0-9-]{1,63}+"
     r"(?:(?:\x20?(?:\(dot\)|\[dot\])\x20?|\x20dot\x20|\.)[A-Za-z]{2,24}+){1,4}+",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}+(?:\x20?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])",
@@ -42,7 +48,7 @@ EXAMPLES, PRECISION = 1200, 0.97
 def _features(kind: Column, span: Column) -> list[Column]:
     value, number = span["value"], digits(span["value"])
     return [
-        F.when(kind == "number", 0).when(kind == "mailbox", 1).otherwise(2),
+        F.array_position(F.array(*map(F.lit, WIDE)), kind),
         F.length(value),
         F.length(number),
         F.size(F.split(value, r"[^0-9]+")),
@@ -55,21 +61,24 @@ def _features(kind: Column, span: Column) -> list[Column]:
     ]
 
 
-def examples(n: int, seed: int = 11) -> list[tuple[str, bool]]:
-    """Made-up sentences with one candidate each, and whether it is personal data."""
+def examples(n: int, seed: int = 11) -> list[tuple[str, str | None]]:
+    """Made-up sentences with a number or address each, and which part of them is personal data, if any.
+
+    In some, another number stands right beside it.
+    """
     draw = random.Random(seed)
 
     def fill(form: str) -> str:
         letters = "abcdefghijklmnoprstuvw"
         return "".join(
-            str(draw.randrange(10)) if c == "9" else draw.choice(letters) if c == "a" else draw.choice(letters).upper() if c == "A" else c
+            str(draw.randrange(10)) if c == "9" else draw.choice(letters) if c == "x" else draw.choice(letters).upper() if c == "X" else c
             for c in form
         )
 
     phones = ["(999) 999-9999", "999-999-9999", "999.999.9999", "9999 999999", "999 999 9999"]
     ids, cards = ["999-99-9999"], ["9999 9999 9999 9999", "9999999999999999", "9999-9999-9999-9999"]
-    mails = ["aaaa.aaaaa (at) aaaaaa (dot) com", "aaaaa at aaaaaaa dot org", "aaaa[at]aaaaaa[dot]net", "aaa99 (at) aaaaaa.com"]
-    accounts = ["AA99 9999 9999 9999 9999 99", "AA99AAAA99999999999999"]
+    mails = ["xxxx.xxxxx (at) xxxxxx (dot) com", "xxxxx at xxxxxxx dot org", "xxxx[at]xxxxxx[dot]net", "xxx99 (at) xxxxxx.com"]
+    accounts = ["XX99 9999 9999 9999 9999 99", "XX99XXXX99999999999999"]
     numbers = ["9999999999999999", "99999999", "9999999999", "2099-99-99", "99/99/2099", "9999999999999", "99 999 999", "9999.9999", "999-9-99-999999-9"]
     filler = ["ther onan", "le mentou", "der einkeit", "que ciones", "and the", "rethes", "in of"]
     yes = [
@@ -83,14 +92,18 @@ def examples(n: int, seed: int = 11) -> list[tuple[str, bool]]:
         (["order ", "invoice no. ", "ticket #", "ISBN ", "part ", "serial ", "", "", "", "total ", "version ", "row ", "id="], numbers),
         ([""], ["9999999999999999", "9999999999999999 9999999999999999", "99999999999"]),
         (["it arrived on ", "since ", ""], ["2099-99-99", "99/99/2099", "99.99.2099"]),
-        (["we looked ", "they met "], ["aaaa at aaaaa.Aaaa", "aaaaa at aaa.aaaaaaa"]),
-        (["key ", "build ", "serial "], ["AA99 AAAA AAAA AAAA", "AA99AAAA9999AAAA"]),
+        (["we looked ", "they met "], ["xxxx at xxxxx.Xxxx", "xxxxx at xxx.xxxxxxx"]),
+        (["key ", "build ", "serial "], ["XX99 XXXX XXXX XXXX", "XX99XXXX9999XXXX"]),
     ]
+    beside = ["999 ", "99999 ", "9999-99 "]
     found = []
     for i in range(n):
         cues, forms = draw.choice(yes if i % 2 else no)
-        before, after = draw.choice(filler), draw.choice(filler)
-        found.append((f"{before} {draw.choice(cues)}{fill(draw.choice(forms))}{draw.choice([' ', '. ', ', '])}{after}", bool(i % 2)))
+        start, end, value = draw.choice(filler), draw.choice(filler), fill(draw.choice(forms))
+        cue = draw.choice(cues)
+        if cues is yes[0][0] and draw.random() < 0.4:
+            cue = draw.choice(["order ", "ext. ", "row ", cue]) + fill(draw.choice(beside))
+        found.append((f"{start} {cue}{value}{draw.choice([' ', '. ', ', '])}{end}", value if i % 2 else None))
     return found
 
 
@@ -113,10 +126,11 @@ def _wide_spans(rows: DataFrame) -> DataFrame:
 
 def fit_judge(spark: SparkSession, n: int = EXAMPLES) -> tuple[list[Split | float], float]:
     """Trees over the candidates' features, and the log-odds from which a candidate counts."""
-    rows = spark.createDataFrame(examples(n), "_text string, label boolean").coalesce(1)
-    found = _wide_spans(rows).select("label", F.explode("_wide.f").alias("f")).collect()
+    rows = spark.createDataFrame([(i, *e) for i, e in enumerate(examples(n))], "i int, _text string, wanted string").coalesce(1)
+    spans = _wide_spans(rows).select("i", "wanted", F.explode("_wide").alias("s"))
+    found = spans.select("i", F.col("s.f").alias("f"), F.coalesce(F.col("s.value") == F.col("wanted"), F.lit(False)).alias("label")).collect()
     features, labels = np.array([r["f"] for r in found]), np.array([r["label"] for r in found])
-    held = np.arange(len(found)) % 4 == 0
+    held = np.array([r["i"] for r in found]) % 8 < 2  # whole sentences of both kinds
     trees = fit_trees(spark, features[~held].tolist(), labels[~held].tolist())
     return trees, max(0.0, calibrated_threshold(scores(trees, features[held]), labels[held], PRECISION))
 
