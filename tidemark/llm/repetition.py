@@ -17,10 +17,12 @@ from tidemark.llm.words import Texts, slices
 REPEATED_SHARE = {5: 0.32, 6: 0.31, 7: 0.30, 8: 0.30, 9: 0.30, 10: 0.30}
 #: Largest share of word characters in lines that equal an earlier one.
 DUPLICATE_LINE_SHARE = 0.20
-#: Most symbols for each word; markup remains and symbol runs exceed it.
-SYMBOLS_PER_WORD = 0.3
+#: Largest share of word characters that are symbols inside repeated n-grams of two
+#: characters without letters or digits; markup remains and symbol runs exceed it.
+REPEATED_SYMBOL_SHARE = 0.05
 SYMBOLS = np.zeros(256, np.int64)
 SYMBOLS[list(b"#*$%&|<>")] = 1
+PAUSES = np.frombuffer(b" \t\n\r.,;:!?", np.uint8)
 
 
 def _repeats(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,6 +57,22 @@ def _coverage(texts: Texts, words: np.ndarray, lengths: list[int]) -> Iterator[t
         yield length, np.cumsum(edges[:-1]) > 0
 
 
+def _repeated_symbols(texts: Texts) -> np.ndarray:
+    """For each text, its symbols inside pairs of characters, none a letter or digit, that it has twice or more."""
+    data, symbol = texts.data, SYMBOLS[texts.data] > 0
+    plain = symbol | np.isin(data, PAUSES)
+    at = np.flatnonzero((symbol[:-1] | symbol[1:]) & plain[:-1] & plain[1:])
+    owner = np.searchsorted(texts.offsets, at, "right") - 1
+    inside = at + 1 < texts.offsets[owner + 1]
+    at, owner = at[inside], owner[inside]
+    pairs = data[at].astype(np.uint64) << np.uint64(48) | data[at + 1].astype(np.uint64) << np.uint64(40)
+    at = at[_repeats(owner, pairs)[0]]
+    covered = np.zeros(len(data), bool)
+    covered[at] = covered[at + 1] = True
+    places = np.flatnonzero(covered & symbol)
+    return np.bincount(np.searchsorted(texts.offsets, places, "right") - 1, minlength=len(texts)).astype(np.int64)
+
+
 def _measure(texts: Texts) -> dict[str, np.ndarray]:
     n, owner = len(texts), texts.word_text
 
@@ -68,6 +86,7 @@ def _measure(texts: Texts) -> dict[str, np.ndarray]:
         "n_words": np.diff(texts.word_offsets).astype(np.int64),
         "word_chars": per_text(chars),
         "n_symbols": np.diff(symbols[texts.offsets]),
+        "repeat_symbols": _repeated_symbols(texts),
     }
 
     first = np.unique(np.concatenate([texts.offsets[:-1], np.flatnonzero(texts.data == ord("\n")) + 1]))
@@ -91,7 +110,7 @@ def _measure(texts: Texts) -> dict[str, np.ndarray]:
 
 
 MEASURES = [
-    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "dup_line_chars",
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "dup_line_chars", "repeat_symbols",
     *[f"repeat_chars_{n}" for n in REPEATED_SHARE],
 ]
 
@@ -111,7 +130,8 @@ def repetition_quality(documents: DataFrame, id_column: str = "doc_id", text_col
     ``word_chars`` counts code points in words; ``n_dup_lines`` lines with a
     word that equal an earlier line; ``n_repeat_words`` words inside 8-word
     windows that occur twice or more, the first included; ``repeat_chars_N``
-    the same in characters for N-word windows.  A text fails the base rule with
+    the same in characters for N-word windows; ``repeat_symbols`` symbols inside
+    repeated pairs of characters.  A text fails the base rule with
     fewer than 20 words or with over 30% repeated words, and is not kept if it
     fails that or exceeds a share above.  NULL and empty texts have zero counts
     and fail.  Rows are judged one by one, so repeated rows get equal results.
@@ -121,7 +141,7 @@ def repetition_quality(documents: DataFrame, id_column: str = "doc_id", text_col
     counts = texts.mapInArrow(_rows, f"_id {kind}, " + ", ".join(f"{m} long" for m in MEASURES))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     good = F.col("dup_line_chars") <= DUPLICATE_LINE_SHARE * F.col("word_chars")
-    good &= F.col("n_symbols") <= SYMBOLS_PER_WORD * F.col("n_words")
+    good &= F.col("repeat_symbols") <= REPEATED_SYMBOL_SHARE * F.col("word_chars")
     for length, share in REPEATED_SHARE.items():
         good &= F.col(f"repeat_chars_{length}") <= share * F.col("word_chars")
     return counts.select(F.col("_id").alias(id_column), *MEASURES, failed.alias("base_failed"), (~failed & good).alias("kept"))
