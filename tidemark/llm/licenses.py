@@ -1,8 +1,12 @@
 """Which licence each file of a tree is under.
 
-Passages of every file are compared with short licence notices by the cosine of
-their TF-IDF vectors.  A file without a notice inherits the licence file of its
-nearest ancestor directory.
+Passages of every file are compared with licence notices by the cosine of their
+TF-IDF vectors.  A file without a notice inherits the licence file of its nearest
+ancestor directory.
+
+Words weigh by how few licences use them, so that "Lesser" or "Affero" tells
+notices apart that are otherwise alike, and a file's licence doesn't depend on
+what other files there are.
 """
 
 from __future__ import annotations
@@ -16,30 +20,82 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.text import whole_text
 
-#: Notices as their licences recommend or as authors shorten them, by SPDX id.
-TEMPLATES = {
+#: What licences are called in notices, by SPDX id.
+NAMES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GPLv3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPLv3"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "ISC": ["ISC License"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons CC0 1.0 Universal"],
+    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+}
+#: How notices name a licence.
+FORMS = [
+    "Licensed under the {}.",
+    "Released under the {}.",
+    "Distributed under the terms of the {}.",
+    "This project is licensed under the {}. See LICENSE for details.",
+]
+
+_GNU = (
+    "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software "
+    "Foundation, either version {} of the License, or (at your option) any later version."
+)
+#: Wording that licences prescribe for file headers, the titles of their texts, and passages of those texts.
+WORDING = {
     "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT license. See LICENSE for details.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
-        "files (the \"Software\"), to deal in the Software without restriction",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+        "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, "
+        "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
+        "furnished to do so, subject to the following conditions:",
     ],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at",
+    ],
+    "GPL-2.0": ["GNU GENERAL PUBLIC LICENSE Version 2, June 1991", _GNU.format("program", "General Public License", "2")],
+    "GPL-3.0": ["GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", _GNU.format("program", "General Public License", "3")],
+    "LGPL-2.1": ["GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999", _GNU.format("library", "Lesser General Public License", "2.1")],
+    "LGPL-3.0": ["GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", _GNU.format("library", "Lesser General Public License", "3")],
+    "AGPL-3.0": ["GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", _GNU.format("program", "Affero General Public License", "3")],
+    "BSD-2-Clause": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met:",
+    ],
+    # The clause that the shorter licence lacks; the rest of the two is the same.
+    "BSD-3-Clause": [
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+        "this software without specific prior written permission.",
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
+        "that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-        "published by the Free Software Foundation, either version 3 of the License",
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with "
+        "this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+}
+TEMPLATES = {
+    licence: [form.format(name) for name in names for form in FORMS] + [f"SPDX-License-Identifier: {licence}"] + WORDING.get(licence, [])
+    for licence, names in NAMES.items()
 }
 #: Least cosine of a notice.
-ALIKE = 0.7
+ALIKE = 0.75
+#: Weight of a template term that every licence uses; rarer ones weigh up to three more.
+COMMON_TERM = 2.5
+#: Weight of a word that no template has.
+OTHER_WORD = 3.0
 LICENCE_FILE = r"(?i)^(?:licen[cs]e|copying|unlicense)(?:[.-][^/]*)?$"
 
 
@@ -51,25 +107,30 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(text), "[^a-z0-9]+")
 
 
+def _term_weights() -> dict[str, float]:
+    """Inverse document frequency of each template term, with licences as the documents."""
+    licences = [{t for text in texts for t in _terms(text)} for texts in TEMPLATES.values()]
+    users = Counter(t for terms in licences for t in terms)
+    return {t: math.log((1 + len(licences)) / (1 + n)) + COMMON_TERM for t, n in sorted(users.items())}
+
+
 def _notice_scores(files: DataFrame) -> DataFrame:
     """(path, licence, score) of the notice that each file with one is most like."""
     templates = [(name, Counter(_terms(text))) for name, texts in TEMPLATES.items() for text in texts]
-    vocabulary = sorted({t for _, terms in templates for t in terms})
-    known = F.array(*map(F.lit, vocabulary))
+    idf = _term_weights()
+    known = F.array(*map(F.lit, idf))
+    # How common the terms are here decides only which of them passages are looked up by.
     seen = files.select(F.explode(F.array_intersect(_words(F.col("_text")), known)).alias("term")).groupBy("term").count()
     counts = {r["term"]: r["count"] for r in seen.collect()}  # a row for each template term at most
-    n = files.count()
-    idf = {t: math.log((1 + n) / (1 + counts.get(t, 0))) + 1 for t in vocabulary}
-    rare = math.log(1 + n) + 1  # a word of no template weighs as one of no other file
 
     weights, anchors = [], set()
     for place, (_, terms) in enumerate(templates):
-        vector = {t: c * idf[t] for t, c in terms.items()}
+        vector = {t: (1 + math.log(c)) * idf[t] for t, c in terms.items()}
         norm = math.hypot(*vector.values())
         weights += [(t, place, w / norm * idf[t]) for t, w in vector.items()]
         # Without any of these terms a passage can't reach the cosine: the others' part of the template is too short.
         rest = norm**2
-        for t in sorted(vector, key=lambda t: (-vector[t], t)):
+        for t in sorted(vector, key=lambda t: (counts.get(t, 0) / vector[t] ** 2, t)):
             if math.sqrt(max(rest, 0)) < ALIKE * norm:
                 break
             anchors.add(t)
@@ -78,18 +139,18 @@ def _notice_scores(files: DataFrame) -> DataFrame:
     template_terms = F.broadcast(spark.createDataFrame(weights, "term string, template int, weight double"))
     idfs = F.create_map(*[F.lit(x) for pair in idf.items() for x in pair])
 
-    # Lines hold short notices; what stands between empty lines holds wrapped ones.
-    passages = F.array_distinct(F.concat(F.split("_text", "\n"), F.split("_text", r"\n[\x20\t\r]*\n")))
-    with_anchor = F.col("_text").rlike(r"(?i)(?<![a-z0-9])(?:" + "|".join(sorted(anchors)) + r")(?![a-z0-9])")
+    # Lines hold short notices; what stands between lines without words holds wrapped ones.
+    passages = F.array_distinct(F.concat(F.split("_text", "\n"), F.split("_text", r"\n[^A-Za-z0-9\n]*\n")))
+    looked_up = F.array(*map(F.lit, sorted(anchors)))
     terms = (
-        files.where(with_anchor)
+        files.where(F.arrays_overlap(_words(F.col("_text")), looked_up))
         .select("path", F.posexplode(passages).alias("passage", "_part"))
         .select("path", "passage", F.filter(_words(F.col("_part")), lambda w: w != "").alias("_words"))
-        .where(F.arrays_overlap("_words", F.array(*map(F.lit, sorted(anchors)))))
+        .where(F.arrays_overlap("_words", looked_up))
         .select("path", "passage", F.explode("_words").alias("term"))
         .groupBy("path", "passage", "term")
-        .agg(F.count("*").alias("times"))
-        .withColumn("_idf", F.coalesce(F.element_at(idfs, F.col("term")), F.lit(rare)))
+        .agg((1 + F.log(F.count("*"))).alias("times"))  # damped, or long texts' "the" and "of" would decide
+        .withColumn("_idf", F.coalesce(F.element_at(idfs, F.col("term")), F.lit(OTHER_WORD)))
     )
     lengths = terms.groupBy("path", "passage").agg(F.sqrt(F.sum(F.pow(F.col("times") * F.col("_idf"), 2))).alias("_norm"))
     names = F.array(*[F.lit(name) for name, _ in templates])
@@ -102,7 +163,11 @@ def _notice_scores(files: DataFrame) -> DataFrame:
         .where(F.col("score") >= ALIKE)
         .withColumn("licence", F.element_at(names, F.col("template") + 1))
         .groupBy("path")
-        .agg(F.max(F.struct("score", "licence")).alias("_best"))
+        .agg(
+            F.max(F.struct("score", "licence")).alias("_most"),
+            F.max(F.when(F.col("licence") == "BSD-3-Clause", F.struct("score", "licence"))).alias("_longer"),
+        )
+        .withColumn("_best", F.when(F.col("_most.licence") == "BSD-2-Clause", F.coalesce("_longer", "_most")).otherwise(F.col("_most")))
         .select("path", "_best.licence", "_best.score")
     )
 
