@@ -115,50 +115,37 @@ def _term_weights() -> dict[str, float]:
 
 
 def _notice_scores(files: DataFrame) -> DataFrame:
-    """(path, licence, score) of the notice that each file with one is most like."""
-    templates = [(name, Counter(_terms(text))) for name, texts in TEMPLATES.items() for text in texts]
+    """(path, licence, score) of the notice that each file with one is most like.
+
+    A term counts once in a passage, however often it comes.  So a passage's length
+    follows from its template terms and the number of its other words, and those
+    too long or too foreign for any template are left out before terms are joined.
+    """
+    templates = [(name, set(_terms(text))) for name, texts in TEMPLATES.items() for text in texts]
     idf = _term_weights()
-    known = F.array(*map(F.lit, idf))
-    # How common the terms are here decides only which of them passages are looked up by.
-    seen = files.select(F.explode(F.array_intersect(_words(F.col("_text")), known)).alias("term")).groupBy("term").count()
-    counts = {r["term"]: r["count"] for r in seen.collect()}  # a row for each template term at most
-
-    weights, anchors = [], set()
-    for place, (_, terms) in enumerate(templates):
-        vector = {t: (1 + math.log(c)) * idf[t] for t, c in terms.items()}
-        norm = math.hypot(*vector.values())
-        weights += [(t, place, w / norm * idf[t]) for t, w in vector.items()]
-        # Without any of these terms a passage can't reach the cosine: the others' part of the template is too short.
-        rest = norm**2
-        for t in sorted(vector, key=lambda t: (counts.get(t, 0) / vector[t] ** 2, t)):
-            if math.sqrt(max(rest, 0)) < ALIKE * norm:
-                break
-            anchors.add(t)
-            rest -= vector[t] ** 2
-    spark = files.sparkSession
-    template_terms = F.broadcast(spark.createDataFrame(weights, "term string, template int, weight double"))
-    idfs = F.create_map(*[F.lit(x) for pair in idf.items() for x in pair])
+    lengths = [math.hypot(*(idf[t] for t in terms)) for _, terms in templates]
+    weights = [(t, place, idf[t] ** 2 / lengths[place]) for place, (_, terms) in enumerate(templates) for t in sorted(terms)]
+    template_terms = F.broadcast(files.sparkSession.createDataFrame(weights, "term string, template int, weight double"))
+    squares = F.create_map(*[F.lit(x) for t, w in idf.items() for x in (t, w * w)])
 
     # Lines hold short notices; what stands between lines without words holds wrapped ones.
     passages = F.array_distinct(F.concat(F.split("_text", "\n"), F.split("_text", r"\n[^A-Za-z0-9\n]*\n")))
-    looked_up = F.array(*map(F.lit, sorted(anchors)))
-    terms = (
-        files.where(F.arrays_overlap(_words(F.col("_text")), looked_up))
-        .select("path", F.posexplode(passages).alias("passage", "_part"))
-        .select("path", "passage", F.filter(_words(F.col("_part")), lambda w: w != "").alias("_words"))
-        .where(F.arrays_overlap("_words", looked_up))
-        .select("path", "passage", F.explode("_words").alias("term"))
-        .groupBy("path", "passage", "term")
-        .agg((1 + F.log(F.count("*"))).alias("times"))  # damped, or long texts' "the" and "of" would decide
-        .withColumn("_idf", F.coalesce(F.element_at(idfs, F.col("term")), F.lit(OTHER_WORD)))
+    known = F.filter("_words", lambda w: w.isin(*idf))
+    others = (F.size("_words") - F.size(known)) * OTHER_WORD**2
+    alike = (
+        files.select("path", F.posexplode(F.transform(passages, lambda p: F.array_distinct(F.filter(_words(p), lambda w: w != "")))).alias("passage", "_words"))
+        # Unlike a projection, inline works its columns out once, before the filters.
+        .select("path", "passage", F.inline(F.array(F.struct(known.alias("_known"), others.alias("_others")))))
+        .where(F.size("_known") * max(idf.values()) ** 2 * (1 - ALIKE**2) >= F.col("_others") * ALIKE**2)
+        .withColumn("_own", F.aggregate("_known", F.lit(0.0), lambda sum_, t: sum_ + F.element_at(squares, t)))
+        .where((F.col("_own") * (1 - ALIKE**2) >= F.col("_others") * ALIKE**2) & (F.col("_own") + F.col("_others") <= (max(lengths) / ALIKE) ** 2))
+        .select("path", "passage", F.sqrt(F.col("_own") + F.col("_others")).alias("_norm"), F.explode("_known").alias("term"))
     )
-    lengths = terms.groupBy("path", "passage").agg(F.sqrt(F.sum(F.pow(F.col("times") * F.col("_idf"), 2))).alias("_norm"))
     names = F.array(*[F.lit(name) for name, _ in templates])
     return (
-        terms.join(template_terms, "term")
-        .groupBy("path", "passage", "template")
-        .agg(F.sum(F.col("times") * F.col("weight")).alias("_dot"))
-        .join(lengths, ["path", "passage"])
+        alike.join(template_terms, "term")
+        .groupBy("path", "passage", "_norm", "template")
+        .agg(F.sum("weight").alias("_dot"))
         .withColumn("score", F.col("_dot") / F.col("_norm"))
         .where(F.col("score") >= ALIKE)
         .withColumn("licence", F.element_at(names, F.col("template") + 1))
