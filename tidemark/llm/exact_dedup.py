@@ -41,8 +41,12 @@ def exact_copies(documents: DataFrame, id_column: str = "doc_id", text_column: s
 
 
 def drop_exact_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One document of each group, with all its columns, also if the surviving id is repeated."""
+    """One document of each group, with all its columns, also if the surviving id is repeated.
+
+    Groups form on the hash and the text itself, as in :func:`exact_copies`.
+    """
     row, order = any_row(documents)
-    digest = F.sha2(ascii_lower(whole_text(text_column)), 256)
-    kept = documents.groupBy(digest.alias("_digest")).agg(F.max_by(row, F.struct(id_column, order)).alias("_row"))
+    text = ascii_lower(whole_text(text_column))
+    groups = documents.groupBy(F.md5(text).alias("_hash"), text.alias("_text"))
+    kept = groups.agg(F.max_by(row, F.struct(id_column, order)).alias("_row"))
     return kept.select("_row.*")
