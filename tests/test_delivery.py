@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidemark import fs
 from tidemark.operators.audit import quarantine
 from tidemark.operators.decode import decode_orders
+from tidemark.operators import manifest_files
 from tidemark.operators.maintenance import compact, manifest_scan, write_manifests
 from tidemark.operators.manifest_files import write_manifest_files
 from tidemark.operators.merge import upsert_into_table
@@ -116,3 +117,19 @@ def test_manifests_under_a_file_uri(spark, scratch):
     entries = spark.createDataFrame([("t", "a/_symlink_format_manifest/k=1", ["f1", "f2"], 2)], "table_path string, manifest_dir string, files array<string>, file_count long")
     write_manifest_files(spark, entries, root)
     assert sorted(r.value for r in spark.read.text(f"{root}/a/*/k=1/manifest").collect()) == ["f1", "f2"]
+
+
+def test_only_renewed_manifests_are_searched_for_stale_ones(spark, scratch, monkeypatch):
+    def entries(*parts):
+        rows = [("t", f"t/_symlink_format_manifest/k={k}", ["é", "b", "a"], 3) for k in parts]
+        return spark.createDataFrame(rows, "table_path string, manifest_dir string, files array<string>, file_count long")
+
+    searched, remove = [], manifest_files._remove_stale
+    monkeypatch.setattr(manifest_files, "_remove_stale", lambda *found: (searched.append(found[2]), remove(*found)))
+    write_manifest_files(spark, entries(1, 2), scratch)
+    assert not searched
+    write_manifest_files(spark, entries(2, 3), scratch)
+    assert len(searched) == 1
+    assert sorted(fs.list_names(spark, f"{scratch}/t/_symlink_format_manifest")) == ["k=2", "k=3"]
+    with open(f"{scratch.removeprefix('file:')}/t/_symlink_format_manifest/k=3/manifest", encoding="utf-8") as found:
+        assert found.read() == "a\nb\né\n"

@@ -1,14 +1,16 @@
 """Writing symlink manifests at the paths a commit log names.
 
 Each manifest is one text file, ``<root>/<manifest_dir>/manifest``, with one
-data-file path per line.  Manifests are grouped by directory so that one
-task writes each file in full; a group holds one partition's file list.
+data-file path per line.  A row holds one partition's file list, so that one
+task writes each file in full, and a task writes many files.
 Files are written with Arrow's filesystem layer, which reaches the same
 shared storage as the executors (local paths, HDFS, object stores).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,19 +31,19 @@ def _arrow_uri(spark: SparkSession, root: str) -> str:
 
 
 def _writer(root: str):
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    def write_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
         filesystem, base = pafs.FileSystem.from_uri(root)
-        manifest_dir = pdf["manifest_dir"].iloc[0]
-        target_dir = f"{base}/{manifest_dir}"
-        filesystem.create_dir(target_dir, recursive=True)
-        paths = sorted(pdf["path"].tolist())
-        with filesystem.open_output_stream(f"{target_dir}/{MANIFEST_FILE}") as out:
-            out.write(("\n".join(paths) + "\n").encode("utf-8"))
-        return pd.DataFrame({"manifest_dir": [manifest_dir], "written": [len(paths)]})
+        for pdf in batches:
+            for manifest_dir, paths in zip(pdf["manifest_dir"], pdf["files"], strict=True):
+                target_dir = f"{base}/{manifest_dir}"
+                filesystem.create_dir(target_dir, recursive=True)
+                with filesystem.open_output_stream(f"{target_dir}/{MANIFEST_FILE}") as out:
+                    out.write(("\n".join(paths) + "\n").encode("utf-8"))
+            yield pdf[["manifest_dir"]]
 
-    return write_group
+    return write_all
 
 
 def write_manifest_files(spark: SparkSession, entries: DataFrame, root: str) -> DataFrame:
@@ -49,13 +51,17 @@ def write_manifest_files(spark: SparkSession, entries: DataFrame, root: str) ->
 
     Returns (manifest_dir, written) per manifest.  Manifests under ``root``
     that are not rewritten are removed, since their partitions hold no live
-    file any more.
+    file any more; a new ``root`` has none, so it isn't listed.
     """
-    lines = entries.select("manifest_dir", F.explode("files").alias("path"))
-    written = lines.groupBy("manifest_dir").applyInPandas(_writer(_arrow_uri(spark, root)), "manifest_dir string, written long")
-    # Running the write returns only the list of manifest directories.
-    done = written.collect()
-    _remove_stale(spark, root, {r.manifest_dir for r in done})
+    renewed = fs.exists(spark, root)
+    lines = F.array_sort(F.flatten(F.collect_list("files"))).alias("files")
+    manifests = entries.where(F.size("files") > 0).groupBy("manifest_dir").agg(lines)
+    written = manifests.mapInPandas(_writer(_arrow_uri(spark, root)), "manifest_dir string")
+    if renewed:
+        # Running the write returns only the list of manifest directories.
+        _remove_stale(spark, root, {r.manifest_dir for r in written.collect()})
+    else:
+        written.write.format("noop").mode("overwrite").save()
     return entries.select("manifest_dir", F.col("file_count").cast("long").alias("written"))
 
 
