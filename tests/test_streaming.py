@@ -84,6 +84,38 @@ def test_ingest_replay_writes_no_duplicates(spark, scratch):
     assert scan(spark, spec).where(F.col("hour") == "05").count() == 5
 
 
+def test_an_owners_messages_share_a_file(spark, scratch):
+    payload = F.format_string('{"order_owner": "o%d", "membership": "%d", "timestamp": 1647320400000}', F.col("id") % 2, "id")
+    messages = spark.range(40).select(  # made-up memberships of two owners
+        F.lit(0).alias("topic_partition"), F.col("id").alias("msg_offset"), F.lit(None).cast("string").alias("msg_key"),
+        payload.alias("payload"), F.timestamp_seconds(F.lit(1647320400)).alias("broker_ts"),
+    )
+    messages.write.parquet(f"{scratch}/topic")
+    spec = raw_member_table(f"{scratch}/raw/member")
+    q = start_ingest(spark, message_stream(spark, f"{scratch}/topic"), "member", spec, f"{scratch}/cp", trigger="available-now")
+    await_all(spark, [q])
+    assert scan(spark, spec).count() == 40
+    assert [fs.count_data_files(spark, f"{spec.path}/order_owner=o{i}") for i in (0, 1)] == [1, 1]
+
+
+def test_many_files_are_listed_by_few_tasks(spark, scratch):
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spec = raw_member_table(f"{scratch}/raw/member")
+    rows = spark.range(60).select(F.lit("1").alias("membership"), F.timestamp_seconds("id").alias("timestamp"), F.concat(F.lit("o"), "id").alias("order_owner"))
+    rows.coalesce(1).write.partitionBy("order_owner").parquet(spec.path)
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        assert stream(spark, spec).columns == list(spec.columns)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("listing")]
+    tasks = [tracker.getStageInfo(s).numTasks for j in jobs for s in j.stageIds]
+    assert tasks and max(tasks) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(name) == before
+
+
 def test_published_messages_decode_back(spark, scratch):
     from tidemark.functions.encode import encode_keyed_json
     from tidemark.operators.decode import decode_orders
