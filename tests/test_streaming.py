@@ -6,11 +6,11 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tidemark import fs
-from tidemark.schemas import RAW_MEMBER, RAW_ORDER, raw_member_table, raw_order_table, state_table
+from tidemark.schemas import RAW_MEMBER, RAW_ORDER, grouped_member_table, raw_member_table, raw_order_table, state_table
 from tidemark.sources.tables import scan, stream
 from tidemark.sources.topics import message_stream
 from tidemark.streaming.enrich import start_enrich
-from tidemark.streaming.ingest import start_ingest
+from tidemark.streaming.ingest import OWNER_GROUPS, start_ingest
 from tidemark.streaming.runner import await_all
 
 UTC = dt.timezone.utc
@@ -98,6 +98,26 @@ def test_an_owners_messages_share_a_file(spark, scratch):
     assert [fs.count_data_files(spark, f"{spec.path}/order_owner=o{i}") for i in (0, 1)] == [1, 1]
 
 
+def test_many_owners_share_few_files(spark, scratch):
+    payload = F.format_string('{"order_owner": "o%d", "membership": "%d", "timestamp": 1647320400000}', F.col("id") % 300, "id")
+    messages = spark.range(600).select(  # made-up memberships of 300 owners, a broken message among them
+        F.lit(0).alias("topic_partition"), F.col("id").alias("msg_offset"), F.lit(None).cast("string").alias("msg_key"),
+        F.when(F.col("id") > 0, payload).alias("payload"), F.timestamp_seconds(F.lit(1647320400)).alias("broker_ts"),
+    )
+    messages.write.parquet(f"{scratch}/topic")
+    found = []
+    for spec in (raw_member_table(f"{scratch}/raw/member"), grouped_member_table(f"{scratch}/raw/grouped")):
+        q = start_ingest(spark, message_stream(spark, f"{scratch}/topic"), "member", spec, f"{spec.path}-cp", trigger="available-now")
+        await_all(spark, [q])
+        found.append(Counter((r.order_owner, r.membership, r.timestamp) for r in scan(spark, spec).collect()))
+    assert found[0] == found[1] and found[0].total() == 600
+    folders = [n for n in fs.list_names(spark, spec.path) if n.startswith("owner_group=")]
+    assert 1 < len(folders) <= OWNER_GROUPS
+    assert {fs.count_data_files(spark, f"{spec.path}/{n}") for n in folders} == {1}
+    owners = [{r.order_owner for r in spark.read.parquet(f"{spec.path}/{n}").collect()} for n in folders]
+    assert sum(map(len, owners)) == len(set().union(*owners)) == 301  # nobody is in two folders
+
+
 def test_many_files_are_listed_by_few_tasks(spark, scratch):
     name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     before = spark.conf.get(name)
