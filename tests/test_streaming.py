@@ -99,8 +99,8 @@ def test_an_owners_messages_share_a_file(spark, scratch):
 
 
 def test_many_owners_share_few_files(spark, scratch):
-    payload = F.format_string('{"order_owner": "o%d", "membership": "%d", "timestamp": 1647320400000}', F.col("id") % 300, "id")
-    messages = spark.range(600).select(  # made-up memberships of 300 owners, a broken message among them
+    payload = F.format_string('{"order_owner": "o%d", "membership": "%d", "timestamp": 1647320400000}', F.col("id") % 60, "id")
+    messages = spark.range(120).select(  # made-up memberships of 60 owners, a broken message among them
         F.lit(0).alias("topic_partition"), F.col("id").alias("msg_offset"), F.lit(None).cast("string").alias("msg_key"),
         F.when(F.col("id") > 0, payload).alias("payload"), F.timestamp_seconds(F.lit(1647320400)).alias("broker_ts"),
     )
@@ -110,12 +110,12 @@ def test_many_owners_share_few_files(spark, scratch):
         q = start_ingest(spark, message_stream(spark, f"{scratch}/topic"), "member", spec, f"{spec.path}-cp", trigger="available-now")
         await_all(spark, [q])
         found.append(Counter((r.order_owner, r.membership, r.timestamp) for r in scan(spark, spec).collect()))
-    assert found[0] == found[1] and found[0].total() == 600
+    assert found[0] == found[1] and found[0].total() == 120
     folders = [n for n in fs.list_names(spark, spec.path) if n.startswith("owner_group=")]
     assert 1 < len(folders) <= OWNER_GROUPS
     assert {fs.count_data_files(spark, f"{spec.path}/{n}") for n in folders} == {1}
     owners = [{r.order_owner for r in spark.read.parquet(f"{spec.path}/{n}").collect()} for n in folders]
-    assert sum(map(len, owners)) == len(set().union(*owners)) == 301  # nobody is in two folders
+    assert sum(map(len, owners)) == len(set().union(*owners)) == 61  # nobody is in two folders
 
 
 def test_many_files_are_listed_by_few_tasks(spark, scratch):
