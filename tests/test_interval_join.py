@@ -61,3 +61,10 @@ def test_bucketed_join_equals_brute_force(spark, os_, ms_):
     orders = [(i, k, t) for i, (k, t) in enumerate(os_)]
     members = [(i, k, t) for i, (k, t) in enumerate(ms_)]
     assert _join(spark, orders, members) == _brute(orders, members)
+
+
+def test_the_window_is_added_once_a_row(spark):
+    o, m = _frames(spark, [(1, "a", BASE)], [(1, "a", BASE)])
+    plan = interval_join(o, m, key="order_owner", right_columns=["mid"])._jdf.queryExecution().optimizedPlan().toString()
+    condition = next(line for line in plan.splitlines() if "Join Inner" in line)
+    assert "INTERVAL" in plan and "INTERVAL" not in condition
