@@ -65,6 +65,6 @@ def test_bucketed_join_equals_brute_force(spark, os_, ms_):
 
 def test_the_window_is_added_once_a_row(spark):
     o, m = _frames(spark, [(1, "a", BASE)], [(1, "a", BASE)])
-    plan = interval_join(o, m, key="order_owner", right_columns=["mid"])._jdf.queryExecution().optimizedPlan().toString()
+    plan = interval_join(o, m, key="order_owner", right_columns=["mid"], crowded=True)._jdf.queryExecution().optimizedPlan().toString()
     condition = next(line for line in plan.splitlines() if "Join Inner" in line)
     assert "INTERVAL" in plan and "INTERVAL" not in condition
