@@ -29,6 +29,15 @@ def test_ids_equal_the_library(library):
         assert ids_of(text) == library.encode_ordinary(text)
 
 
+def test_both_ways_to_merge_agree_and_words_take_the_short_one(monkeypatch):
+    pairs, draw = vocabulary(None), random.Random(6)
+    for size in [1, 2, 3, *range(4, 260, 3)]:
+        raw = "".join(draw.choices("aabeinrst é中", k=size)).encode()
+        assert pairs.merge_word(raw) == pairs.merge(raw)
+    monkeypatch.setattr(type(pairs), "merge", None)
+    assert pairs.decode(pairs.encode("unheardofwordlike")) == b"unheardofwordlike"
+
+
 @pytest.mark.parametrize("part", ["a", "abcab", " ", "\n", "é", "xq7"])
 def test_long_pieces(library, part):
     text = part * 70_000

@@ -2,8 +2,9 @@
 
 A text is cut by the vocabulary's split pattern, and each piece is merged from
 its bytes: the adjacent pair whose joined bytes have the lowest rank first, the
-leftmost of equals.  Pairs wait in a bucket for each rank, and a bitmap over the
-ranks finds the lowest one in use, so a piece of a million bytes takes about a
+leftmost of equals.  A word has so few pairs that looking through all of them is
+fastest.  Those of longer pieces wait in a bucket for each rank, and a bitmap over
+the ranks finds the lowest one in use, so a piece of a million bytes takes about a
 million steps.  Pieces repeat, so each task keeps the ids of short ones.
 """
 
@@ -15,6 +16,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from heapq import heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +31,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^\s{L}{N}]+|\s+(?!\S)|\
 MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
 #: Pieces of up to this many characters are remembered, this many of them at a time.
 SHORT, REMEMBERED = 40, 500_000
+#: Pieces of up to this many bytes look through all their pairs for the next one to merge.
+WORD = 128
 #: Pieces from this many bytes on keep their numbers in arrays.
 LONG = 65_536
 
@@ -45,15 +49,32 @@ class BytePairs(dict):
     def __missing__(self, piece: str) -> bytes:
         raw = piece.encode("utf-8")
         rank = self.ranks.get(raw)
-        ids = np.array(self.merge(raw) if rank is None else [rank], "<u4").tobytes()
+        if rank is None:
+            ids = np.array(self.merge_word(raw) if len(raw) <= WORD else self.merge(raw), "<u4").tobytes()
+        else:
+            ids = rank.to_bytes(4, "little")
         if len(piece) <= SHORT:
             if len(self) >= REMEMBERED:
                 self.clear()
             self[piece] = ids
         return ids
 
+    def merge_word(self, raw: bytes) -> list[int]:
+        """The ids of a short piece; the time grows with the square of its length."""
+        get, none = self.ranks.get, len(self._used) << 8  # above every rank
+        bounds = list(range(len(raw) + 1))  # where each part starts, and where the last one ends
+        pairs = [get(raw[at : at + 2], none) for at in range(len(raw) - 1)]
+        while pairs and (rank := min(pairs)) < none:
+            at = pairs.index(rank)
+            del pairs[at], bounds[at + 1]
+            if at < len(pairs):
+                pairs[at] = get(raw[bounds[at] : bounds[at + 2]], none)
+            if at:
+                pairs[at - 1] = get(raw[bounds[at - 1] : bounds[at + 1]], none)
+        return [get(raw[start:end]) for start, end in pairwise(bounds)]
+
     def merge(self, raw: bytes) -> list[int]:
-        """The ids of one piece.
+        """The ids of a piece of any length.
 
         ``buckets`` holds the places of the pairs of each rank, leftmost first.  A
         rank with any has a bit in its group's ``used``, and a group with any has
