@@ -74,3 +74,11 @@ def test_member_owner_empty_reads_as_null(spark):
     rows = raw_member_rows(decode_members(_msgs(spark, payloads))).collect()
     assert rows[0].order_owner is None and rows[0].membership == "gold "
     assert rows[1].order_owner == " X" and rows[1].membership == "Platinum" and rows[1].timestamp is None
+
+
+def test_a_payload_is_parsed_once(spark):
+    messages = spark.range(1).selectExpr(
+        "0 AS topic_partition", "id AS msg_offset", "CAST(id AS string) AS payload", "timestamp_seconds(id) AS broker_ts"
+    )
+    for decode in (decode_orders, decode_members):
+        assert decode(messages)._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
